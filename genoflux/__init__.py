@@ -14,3 +14,11 @@ samples is collected to the Spark driver.
 """
 
 __version__ = "0.1.0"
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Python stages (Arrow UDFs) reference functions of this package. Pickling the package by
+# value ships that code with each task, so executors need not have it installed.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])

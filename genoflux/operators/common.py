@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Row bound under which a dimension table (study manifest, regions, chain blocks) is
-# shipped to every task instead of shuffling the large side.
+# Row bound under which a dimension table (study manifest, regions, chain blocks, sample
+# blocks) is shipped to every task instead of shuffling the large side.
 SMALL_TABLE_ROWS = 2_000_000
 
 
@@ -15,3 +15,17 @@ def bounded_broadcast(df: DataFrame, max_rows: int = SMALL_TABLE_ROWS) -> DataFr
     if df.count() <= max_rows:
         return F.broadcast(df)
     return df
+
+
+def spread_null_key(key: Column, row_id: Column, tag: str) -> Column:
+    """Join key whose nulls become unique values that match nothing.
+
+    Rows without a key would all hash to one shuffle partition in an outer join; giving
+    each its own never-matching value spreads them evenly across tasks.
+    """
+    return F.coalesce(key.cast("string"), F.concat(F.lit(f"\u0001{tag}:"), row_id.cast("string")))
+
+
+def interval_bins(start: Column, end: Column, width: int) -> Column:
+    """Every bin index of width ``width`` that the half-open interval [start, end) touches."""
+    return F.sequence(F.floor(start / width), F.floor(F.greatest(end - 1, start) / width))

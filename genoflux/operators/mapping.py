@@ -100,3 +100,15 @@ def mapping_coverage(dbsnp_sites: DataFrame, cohort_variants: DataFrame, rsid_su
     for s in steps[1:]:
         out = out.unionByName(s)
     return out
+
+
+def sample_variants(cohort_variants: DataFrame, n: int = 10_000, seed: int = 1) -> DataFrame:
+    """A seeded random subset of min(n, rows) distinct panel variant ids.
+
+    Ids are ordered by a hash of (seed, id) and the first n kept: the same seed and table
+    give the same set, another seed another set. Each task keeps only its n best before
+    the merge, so the cost is bounded by n per task.
+    """
+    ids = cohort_variants.select("variant_id").distinct()
+    key = F.xxhash64(F.lit(str(seed)), F.col("variant_id"))
+    return ids.orderBy(key, "variant_id").limit(n).select("variant_id")

@@ -49,11 +49,14 @@ def output_dir(spark: SparkSession) -> str:
     """Root folder for tables written by the jobs.
 
     ``spark.genoflux.outputDir`` when set, else a ``genoflux-output`` folder inside the
-    shared checkpoint folder.
+    shared checkpoint folder, else inside the session's warehouse folder.
     """
     root = spark.conf.get(OUTPUT_DIR_KEY, None)
     if not root:
-        root = checkpoint_dir(spark).rstrip("/") + "/genoflux-output"
+        shared = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+        if not shared:
+            shared = spark.conf.get("spark.sql.warehouse.dir")
+        root = shared.rstrip("/") + "/genoflux-output"
     return root.rstrip("/")
 
 
@@ -63,9 +66,18 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and return the reloaded copy.
+    """Materialise ``df`` once and return a plan that reads the stored copy.
 
-    A reliable checkpoint survives the loss of executors, unlike cached blocks.
+    Uses a reliable checkpoint in the shared ``spark.checkpoint.dir`` when the session names
+    one, else a Parquet table in the session's output folder. Either survives the loss of
+    executors, unlike cached blocks, and later stages never recompute ``df``.
     """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    shared = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if shared:
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(shared)
+        return df.checkpoint(eager=True)
+    path = new_run_dir(spark, "stage")
+    df.write.parquet(path)
+    return spark.read.parquet(path)

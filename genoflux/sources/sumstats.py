@@ -98,12 +98,13 @@ def require_study_columns(manifest: DataFrame) -> None:
         raise ValueError(f"study headers lack required columns: {listed}")
 
 
-def bind_study_columns(lines: DataFrame, manifest: DataFrame, check: bool = True) -> DataFrame:
-    """One row per line of a published study with its role values bound by header position.
+def bind_roles(lines: DataFrame, manifest: DataFrame, check: bool = True) -> DataFrame:
+    """Every line of a published study with its role values bound by header position.
 
-    Columns: line_id, study, variant, chrom, pos, a1, a2, effect, pval, short, plus the
-    study's effect_type and build for later stages. chrom and pos stay null unless both
-    roles are named; ``short`` marks lines with fewer fields than the header.
+    Columns: line_id, line_no, study, variant, chrom, pos, a1, a2, effect, pval, short,
+    located (both chrom and pos roles are named), effect_type (lower case) and build.
+    chrom and pos stay null unless both roles are named; ``short`` marks lines with fewer
+    fields than the header, whose missing roles are null.
     """
     if check:
         require_study_columns(manifest)
@@ -119,21 +120,32 @@ def bind_study_columns(lines: DataFrame, manifest: DataFrame, check: bool = True
         idx = F.col(f"{name}_idx")
         return F.when(idx > 0, F.try_element_at("fields", idx))
 
-    both_located = F.col("chrom_idx").isNotNull() & F.col("pos_idx").isNotNull()
+    located = F.col("chrom_idx").isNotNull() & F.col("pos_idx").isNotNull()
     return parsed.select(
-        "line_id", "study",
+        "line_id", "line_no", "study",
         role("variant").alias("variant"),
-        F.when(both_located, role("chrom")).alias("chrom"),
-        F.when(both_located, role("pos")).alias("pos"),
+        F.when(located, role("chrom")).alias("chrom"),
+        F.when(located, role("pos")).alias("pos"),
         role("effect_allele").alias("a1"),
         role("other_allele").alias("a2"),
         role("effect").alias("effect"),
         role("pval").alias("pval"),
         (F.size("fields") < F.col("header_fields")).alias("short"),
-        "effect_type", "build", "line_no",
+        located.alias("located"),
+        "effect_type", "build",
     )
 
 
+def bind_study_columns(lines: DataFrame, manifest: DataFrame, check: bool = True) -> DataFrame:
+    """One table of all published lines with each manifest role bound to its header column.
+
+    Fails when a named required role is missing from its study's header. Columns:
+    line_id, study, variant, chrom, pos, a1, a2, effect, pval, short.
+    """
+    return bind_roles(lines, manifest, check).select(
+        "line_id", "study", "variant", "chrom", "pos", "a1", "a2", "effect", "pval", "short")
+
+
 def trial_study_lines(lines: DataFrame, manifest: DataFrame, n: int = 30) -> DataFrame:
     """The ``n`` lines with the smallest line_no of every published study, split into fields.
 
