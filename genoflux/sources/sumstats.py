@@ -75,23 +75,30 @@ def split_sumstat_lines(lines: DataFrame, manifest: DataFrame) -> DataFrame:
 def validate_study_headers(manifest: DataFrame) -> DataFrame:
     """One row per published study and role: the manifest value and whether the header has it.
 
-    ``present`` is null when the role is NA, else whether the value equals a header name.
+    ``column`` is the manifest value (``NA`` included); ``present`` is null when the role is
+    NA, else whether the value equals a header name.
     """
     studies = published_studies(manifest)
     entries = F.array(*[
-        F.struct(F.lit(r).alias("role"), F.col(r + "_name").alias("column"),
-                 F.when(F.col(r + "_name").isNotNull(), F.col(r + "_idx") > 0).alias("present"))
+        F.struct(F.lit(r).alias("role"), F.coalesce(F.col(r + "_name"), F.lit("NA")).alias("column"),
+                 F.when(F.col(r + "_name").isNotNull(), F.coalesce(F.col(r + "_idx") > 0, F.lit(False)))
+                 .alias("present"))
         for r in ROLES])
     return studies.select("study", F.inline(entries))
 
 
 def require_study_columns(manifest: DataFrame) -> None:
-    """Fail when a named required role is missing from its study's header.
+    """Fail when a named required role is missing from its study's header line.
 
-    Reads one small row per study and role; raises ``ValueError`` listing every problem.
+    Studies without any header line are not checked here: they have nothing to bind, so
+    their lines get null roles and are rejected downstream. Reads one small row per study
+    and role; raises ``ValueError`` listing every problem.
     """
-    missing = (validate_study_headers(manifest)
-               .filter(F.col("role").isin(*REQUIRED_ROLES) & (F.col("present") == F.lit(False)))
+    studies = published_studies(manifest).filter(F.col("header").isNotNull())
+    checks = F.array(*[F.struct(F.lit(r).alias("role"), F.col(r + "_name").alias("column"),
+                                F.col(r + "_idx").alias("idx")) for r in REQUIRED_ROLES])
+    missing = (studies.select("study", F.inline(checks))
+               .filter(F.col("column").isNotNull() & (F.col("idx") == 0))
                .collect())
     if missing:
         listed = ", ".join(f"{r.study}:{r.role}={r.column!r}" for r in missing)
