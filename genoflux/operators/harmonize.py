@@ -195,16 +195,15 @@ def harmonization_report(tagged: DataFrame, cohort_variants: DataFrame) -> DataF
     first stage is everything before position matching. ``kept_of_panel`` divides kept rows by
     the number of distinct panel positions.
     """
-    is_ = lambda c: F.count_if(c)
     first_stage = F.col("reason").isin("effect_missing", "rsid_missing", "or_problems", "format")
     aggs = [
         F.count(F.lit(1)).alias("input_lines"),
-        is_((F.col("route") == "rsid") & ~F.coalesce(first_stage, F.lit(False))).alias("rsid_rows"),
-        is_((F.col("route") == "position") & ~F.coalesce(first_stage, F.lit(False))).alias("positional_rows"),
-        is_(first_stage).alias("first_stage_rejects"),
-        is_(F.col("lift_failed")).alias("failed_lifts"),
-        is_(F.col("reason").isNull()).alias("kept_rows"),
-    ] + [is_(F.col("reason") == r).alias(r) for r in REASONS]
+        F.count_if((F.col("route") == "rsid") & ~F.coalesce(first_stage, F.lit(False))).alias("rsid_rows"),
+        F.count_if((F.col("route") == "position") & ~F.coalesce(first_stage, F.lit(False))).alias("positional_rows"),
+        F.count_if(first_stage).alias("first_stage_rejects"),
+        F.count_if(F.col("lift_failed")).alias("failed_lifts"),
+        F.count_if(F.col("reason").isNull()).alias("kept_rows"),
+    ] + [F.count_if(F.col("reason") == r).alias(r) for r in REASONS]
     report = tagged.groupBy("study").agg(*aggs)
     n_positions = panel_positions(cohort_variants).agg(F.count(F.lit(1))).scalar()
     return report.select(

@@ -49,7 +49,7 @@ def posterior_mean_fixed_psi(spark: SparkSession, data_dir: str) -> DataFrame:
     """(D + I)^-1 b per native study and LD block."""
     t = Tables(spark, data_dir)
     std = native_standardized(t).withColumnRenamed("pheno", "study")
-    blocks = shrinkage.block_effects(std, ld_panel(spark, data_dir))
+    blocks = shrinkage.block_effects(std, ld_panel(spark, data_dir), greedy=False)
     return shrinkage.fixed_psi_means(blocks).select(F.col("study").alias("pheno"), "variant_id", "beta_post")
 
 
