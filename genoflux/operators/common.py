@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,9 +12,16 @@ SMALL_TABLE_ROWS = 2_000_000
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = SMALL_TABLE_ROWS) -> DataFrame:
-    """Broadcast hint for ``df`` only after counting it; larger tables are joined by shuffle."""
-    if df.count() <= max_rows:
-        return F.broadcast(df)
+    """Broadcast hint for ``df`` only after counting it; larger tables are joined by shuffle.
+
+    The table is cached while it is counted, so the count and the join read it once, and
+    later jobs of the session that build the same dimension reuse it. A table over the
+    bound is uncached again and left to a shuffle join.
+    """
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    if cached.count() <= max_rows:
+        return F.broadcast(cached)
+    cached.unpersist()
     return df
 
 
