@@ -4,7 +4,8 @@
 third of the rows) sends every row of that partition to a single task. Instead the rows are
 range-partitioned on the full sort key, which splits even one huge group across many
 tasks; each task numbers its rows locally and a small table of per-task counts turns the
-local numbers into global ranks.
+local numbers into global ranks. The partitioned rows are stored once (a checkpoint) so the
+counts and the numbered rows come from the same partitioning.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from genoflux.functions.genomic import natural_order
+from genoflux.session import cut_lineage
 
 
 def ordered_rank(df: DataFrame, order: Sequence[Column], group_cols: Sequence[str] = (),
@@ -27,9 +29,11 @@ def ordered_rank(df: DataFrame, order: Sequence[Column], group_cols: Sequence[st
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(g).asc() for g in group_cols] + list(order)
-    ranged = (df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
-              .withColumn("_pid", F.spark_partition_id())
-              .withColumn("_mid", F.monotonically_increasing_id()))
+    # Range bounds come from sampling, and Spark seeds that sample per evaluation, so the
+    # partitioned rows are stored once and both the counts and the rows read that copy.
+    ranged = cut_lineage(df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+                         .withColumn("_pid", F.spark_partition_id())
+                         .withColumn("_mid", F.monotonically_increasing_id()))
     # Ids are consecutive inside a task, so the first id of each (task, group) and the
     # group's row counts in earlier tasks place every row. The table has at most
     # tasks x groups rows, and groups are study-sized keys, so it is broadcast.
