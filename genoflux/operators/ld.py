@@ -145,7 +145,9 @@ def _block_rows(genotype_packed: DataFrame, cohort_variants: DataFrame, cohort_s
     """Genotype rows of assigned variants with block, position, orientation and sample offsets."""
     panel = parse_panel_ids(cohort_variants).select("variant_id", "pos")
     variants = assigned.join(panel, "variant_id").join(variant_orientation(cohort_variants), "variant_id")
-    rows = with_sample_offsets(genotype_packed, cohort_samples).join(variants, "variant_id")
+    # One narrow row per panel variant: shipped to the genotype scan when it is small
+    # enough, so the packed rows shuffle only once, to their block's group.
+    rows = with_sample_offsets(genotype_packed, cohort_samples).join(bounded_broadcast(variants), "variant_id")
     return rows.select(F.col("chrom").alias("block_chrom"), F.col("start").alias("block_start"),
                        "variant_id", "pos", "a1_is_alt", "sample_block", "codes", "offsets")
 

@@ -58,7 +58,10 @@ def fit_weights(spark: SparkSession, data_dir: str, std: DataFrame,
     """Shrinkage weights for standardised effects (study, variant_id, std_effect, n), in cohort
     ids and rsid form. Columns: study, chrom, snp, rsid, pos, a1, a2, weight, fitted_at."""
     t = Tables(spark, data_dir)
-    blocks = shrinkage.block_effects(std, ld_panel(spark, data_dir))
+    # Effects and the LD panel feed both the packing of fits into tasks and the fits;
+    # storing them once keeps harmonisation and the genotype pass from running twice.
+    std = cut_lineage(std.select("study", "variant_id", "std_effect", "n"))
+    blocks = shrinkage.block_effects(std, cut_lineage(ld_panel(spark, data_dir)))
     fitted = shrinkage.fit_blocks(blocks, settings)
     snp_info = ld.allele_frequencies(t.genotype_packed, t.cohort_variants, t.cohort_samples)
     per_allele = shrinkage.per_allele_weights(fitted, snp_info).filter(F.col("weight").isNotNull())

@@ -66,18 +66,15 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` once and return a plan that reads the stored copy.
+    """Materialise ``df`` once as a Parquet table and return a plan that reads it.
 
-    Uses a reliable checkpoint in the shared ``spark.checkpoint.dir`` when the session names
-    one, else a Parquet table in the session's output folder. Either survives the loss of
-    executors, unlike cached blocks, and later stages never recompute ``df``.
+    The table goes to a fresh folder inside the shared ``spark.checkpoint.dir`` when the
+    session names one, else inside the output folder. Unlike cached blocks it survives the
+    loss of executors, and unlike an RDD checkpoint it computes ``df`` only once.
     """
     spark = df.sparkSession
     shared = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if shared:
-        if not spark.sparkContext.getCheckpointDir():
-            spark.sparkContext.setCheckpointDir(shared)
-        return df.checkpoint(eager=True)
-    path = new_run_dir(spark, "stage")
+    root = shared.rstrip("/") + "/genoflux-stages" if shared else output_dir(spark) + "/stages"
+    path = f"{root}/{uuid.uuid4().hex}"
     df.write.parquet(path)
     return spark.read.parquet(path)
