@@ -28,6 +28,6 @@ bound AS (
            CASE WHEN effect_idx > 0 THEN fields[effect_idx] END AS effect,
            CASE WHEN pval_idx > 0 THEN fields[pval_idx] END AS pval,
            len(fields) < header_fields AS short,
-           chrom_idx IS NOT NULL AND pos_idx IS NOT NULL AS located
+           coalesce(chrom_idx > 0 AND pos_idx > 0, false) AS located
     FROM split)
 SELECT line_id, study, variant, chrom, pos, a1, a2, effect, pval, short FROM bound

@@ -44,8 +44,6 @@ def published_studies(manifest: DataFrame) -> DataFrame:
         F.col("filename").alias("study"),
         F.lower(F.col("effect_type")).alias("effect_type"),
         F.col("build"),
-        F.col("n_total"),
-        F.col("phenocode"),
         delim.alias("delim"),
         split_on(F.col("header_line"), delim).alias("header"),
     ]
@@ -109,7 +107,9 @@ def bind_roles(lines: DataFrame, manifest: DataFrame, check: bool = True) -> Dat
     """Every line of a published study with its role values bound by header position.
 
     Columns: line_id, line_no, study, variant, chrom, pos, a1, a2, effect, pval, short,
-    located (both chrom and pos roles are named), effect_type (lower case) and build.
+    located (both chrom and pos roles are named and found in the header, so lines are
+    placed by those columns rather than by the digits of their id), effect_type (lower
+    case) and build.
     chrom and pos stay null unless both roles are named; ``short`` marks lines with fewer
     fields than the header, whose missing roles are null.
     """
@@ -127,12 +127,13 @@ def bind_roles(lines: DataFrame, manifest: DataFrame, check: bool = True) -> Dat
         idx = F.col(f"{name}_idx")
         return F.when(idx > 0, F.try_element_at("fields", idx))
 
-    located = F.col("chrom_idx").isNotNull() & F.col("pos_idx").isNotNull()
+    named = F.col("chrom_idx").isNotNull() & F.col("pos_idx").isNotNull()
+    located = F.coalesce((F.col("chrom_idx") > 0) & (F.col("pos_idx") > 0), F.lit(False))
     return parsed.select(
         "line_id", "line_no", "study",
         role("variant").alias("variant"),
-        F.when(located, role("chrom")).alias("chrom"),
-        F.when(located, role("pos")).alias("pos"),
+        F.when(named, role("chrom")).alias("chrom"),
+        F.when(named, role("pos")).alias("pos"),
         role("effect_allele").alias("a1"),
         role("other_allele").alias("a2"),
         role("effect").alias("effect"),

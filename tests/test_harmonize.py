@@ -45,3 +45,15 @@ def test_every_line_is_kept_or_rejected_once(spark, sf001):
     kept = sumstats.harmonize_sumstats(spark, sf001).count()
     rejected = sumstats.sumstat_reject_quarantine(spark, sf001).count()
     assert kept + rejected == lines
+
+
+def test_named_position_columns_missing_from_header_fall_back_to_the_id(spark):
+    from genoflux.sources.sumstats import bind_roles
+    manifest = spark.createDataFrame(
+        [("f.tsv", "beta", "SNP", "CHR", "BP", "A1", "A2", "B", "P", "hg38", "published", "SNP\tA1\tA2\tB\tP")],
+        "filename string, effect_type string, variant string, chrom string, pos string, effect_allele string, "
+        "other_allele string, effect string, pval string, build string, origin string, header_line string")
+    lines = spark.createDataFrame([(1, "f.tsv", 1, "3:1500_A_G\tA\tG\t0.1\t0.2")],
+                                  "line_id bigint, filename string, line_no bigint, line string")
+    bound = bind_roles(lines, manifest, check=False)
+    assert [(r.route, r.chrom, r.pos) for r in route_variants(bound).collect()] == [("position", "3", 1500)]
