@@ -117,6 +117,12 @@ def fit_native_weights(spark: SparkSession, data_dir: str, run_scores: bool = Fa
     return weights
 
 
+def score_native_studies(spark: SparkSession, data_dir: str,
+                         settings: SamplerSettings = SamplerSettings()) -> DataFrame:
+    """Cohort-native results to weights and then to a score per sample, study and variant set."""
+    return fit_native_weights(spark, data_dir, run_scores=True, settings=settings)
+
+
 def shrinkage_weights(spark: SparkSession, data_dir: str,
                       settings: SamplerSettings = SamplerSettings()) -> DataFrame:
     """Gibbs-fitted weights of every native study and chromosome, from the aligned effects."""

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from genoflux.operators import harmonize as hz
 from genoflux.operators import liftover as lo
 from genoflux.operators import mapping
+from genoflux.functions.genomic import natural_order
+from genoflux.session import cut_lineage, new_run_dir
+from genoflux.sources import files
 from genoflux.sources import sumstats as ss
 from genoflux.sources.tables import Tables
 
@@ -86,3 +89,22 @@ def harmonized_model_input(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     pos_to_rsid = mapping.position_to_rsid(mapping.build_rsid_map(t.dbsnp_sites, t.cohort_variants))
     return hz.model_input(harmonize_sumstats(spark, data_dir), pos_to_rsid)
+
+
+def write_harmonized(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the harmonised rows (CHR SNP A1 A2 BP BETA P, with header) and the rejects per
+    study as gzip tab-separated files, plus the harmonisation report as Parquet; return the
+    report. Lines are tagged once and stored, so both outputs come from one pass.
+    """
+    out = out_dir or new_run_dir(spark, "harmonized")
+    tagged = cut_lineage(tagged_lines(spark, data_dir))
+    rows = hz.harmonized_rows(tagged).select(
+        "study", F.col("chrom").alias("CHR"), F.col("snp").alias("SNP"), F.col("a1").alias("A1"),
+        F.col("a2").alias("A2"), F.col("pos").alias("BP"), F.col("beta").alias("BETA"), F.col("p").alias("P"))
+    files.write_tsv_per_study(rows, f"{out}/harmonized", natural_order(F.col("CHR"), F.col("BP"), F.col("SNP")),
+                              header=True)
+    files.write_tsv_per_study(hz.reject_quarantine(tagged).drop("line_id"), f"{out}/rejects",
+                              [F.col("line_no").asc()], header=True)
+    report = hz.harmonization_report(tagged, Tables(spark, data_dir).cohort_variants)
+    report.write.mode("overwrite").parquet(f"{out}/report")
+    return spark.read.parquet(f"{out}/report")

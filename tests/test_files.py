@@ -78,3 +78,18 @@ def test_bed_round_trip(spark, out_dir):
     assert sorted(map(tuple, packed.collect())) == sorted(map(tuple, want.collect()))
     cv = files.read_bim(spark, f"{out_dir}/c.bim")
     assert decode_genotypes(packed, cv, samples_frame(spark, n)).count() == 7 * n
+
+
+def test_harmonized_files(spark, sf001, out_dir):
+    from genoflux.plans.sumstats import write_harmonized
+    report = write_harmonized(spark, sf001, out_dir + "/h").collect()
+    studies = {r.study for r in report}
+    folders = {d.split("=", 1)[1] for d in os.listdir(out_dir + "/h/harmonized") if d.startswith("study=")}
+    assert folders <= studies and folders
+    some = next(iter(folders))
+    files_ = [f for f in os.listdir(f"{out_dir}/h/harmonized/study={some}") if f.endswith(".csv.gz")]
+    with gzip.open(f"{out_dir}/h/harmonized/study={some}/{files_[0]}", "rt") as f:
+        assert f.readline().rstrip("\n").split("\t") == ["CHR", "SNP", "A1", "A2", "BP", "BETA", "P"]
+    kept = {r.study: r.kept_rows for r in report}
+    rows = sum(1 for _ in gzip.open(f"{out_dir}/h/harmonized/study={some}/{files_[0]}", "rt")) - 1
+    assert rows == kept[some]
