@@ -15,11 +15,11 @@ def bounded_broadcast(df: DataFrame, max_rows: int = SMALL_TABLE_ROWS) -> DataFr
     """Broadcast hint for ``df`` only after counting it; larger tables are joined by shuffle.
 
     The table is cached while it is counted, so the count and the join read it once, and
-    later jobs of the session that build the same dimension reuse it. A table over the
-    bound is uncached again and left to a shuffle join.
+    later jobs of the session that build the same dimension reuse it. The count stops one
+    row past the bound; a table over the bound is uncached again and left to a shuffle join.
     """
     cached = df.persist(StorageLevel.MEMORY_AND_DISK)
-    if cached.count() <= max_rows:
+    if cached.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(cached)
     cached.unpersist()
     return df

@@ -14,10 +14,10 @@ Each dropped line gets the first rule it failed, in this order: ``effect_missing
 ``rsid_missing``, ``or_problems``, ``format`` (no usable coordinates, or a line shorter than
 its header), ``missing_position`` (including failed lifts) and ``wrong_alleles``.
 
-The line table is the largest input. It is bound to the manifest with a broadcast join
-(narrow) and then crosses two shuffles: the rsid lookup and the panel position lookup.
-Rows that have no key for a lookup get a unique never-matching key, so they spread over
-all tasks instead of piling up in the partition of the null key.
+The line table is the largest input. It is bound to the manifest and lifted with broadcast
+joins (narrow), then crosses a single shuffle: one lookup keyed by rsid for rsid lines and
+by lifted position for positional lines. Rows without a key get a unique never-matching
+key, so they spread over all tasks instead of piling up in the partition of the null key.
 """
 
 from __future__ import annotations
@@ -131,33 +131,52 @@ def match_alleles(bound: DataFrame, chain_blocks: DataFrame, cohort_variants: Da
                          allele_match_status(F.col("chrom"), F.col("pos"), F.col("a1"), F.col("a2")).alias("status"))
 
 
+KEY_SEPARATOR = "\u0001"
+
+
+def placement_lookup(dbsnp_sites: DataFrame, cohort_variants: DataFrame) -> DataFrame:
+    """One lookup for both routes: ``key`` -> panel (chrom, pos) and its allele keys.
+
+    Keys are ``r<sep>rsid`` (through the rsid map, one position per rsid) and
+    ``p<sep>chrom<sep>pos`` (panel positions). Both halves are panel-sized, so a study line
+    needs a single join, whatever its route. Columns: key, m_chrom, m_pos, keys.
+    """
+    panel_keys = panel_allele_keys(cohort_variants)
+    by_rsid = rsid_to_position(build_rsid_map(dbsnp_sites, cohort_variants)).join(panel_keys, ["chrom", "pos"], "left")
+    sep = F.lit(KEY_SEPARATOR)
+    rsid_side = by_rsid.select(F.concat(F.lit("r"), sep, "rsid").alias("key"), "chrom", "pos", "keys")
+    pos_side = panel_keys.select(F.concat(F.lit("p"), sep, "chrom", sep, F.col("pos").cast("string")).alias("key"),
+                                 "chrom", "pos", "keys")
+    return rsid_side.unionByName(pos_side).select(
+        "key", F.col("chrom").alias("m_chrom"), F.col("pos").alias("m_pos"), F.col("keys").alias("_keys"))
+
+
 def tag_lines(lines: DataFrame, manifest: DataFrame, dbsnp_sites: DataFrame,
               cohort_variants: DataFrame, chain_lines: DataFrame, check: bool = True) -> DataFrame:
     """Every published line with its route, panel coordinates and the first rule it failed.
 
-    Columns: line_id, line_no, study, route, variant, raw chrom/pos/effect/pval texts,
-    a1, a2 (upper case), effect (beta scale), p, chrom, pos (panel coordinates),
-    lift_failed and reason (null for kept lines).
+    Lines are lifted with a broadcast chain index, then placed with one join on a key that
+    is the rsid for rsid lines and the lifted position for positional lines, so each line
+    crosses a single shuffle. Columns: line_id, line_no, study, route, variant, raw
+    chrom/pos/effect/pval texts, a1, a2 (upper case), effect (beta scale), p, chrom, pos
+    (panel coordinates), lift_failed, effect_status and reason (null for kept lines).
     """
     bound = routed(normalized(bind_roles(lines, manifest, check)))
-    rsid_lookup = rsid_to_position(build_rsid_map(dbsnp_sites, cohort_variants)).select(
-        F.col("rsid").alias("_rsid"), F.col("chrom").alias("_mchrom"), F.col("pos").alias("_mpos"))
-    rsid_key = spread_null_key(F.when(F.col("route") == "rsid", F.col("variant")), F.col("line_id"), "r")
-    with_rsid = bound.withColumn("_rkey", rsid_key)
-    with_rsid = with_rsid.join(rsid_lookup, with_rsid["_rkey"] == rsid_lookup["_rsid"], "left")
-    lifted = lift_routed(with_rsid, parse_chain_blocks(chain_lines))
-    chrom = F.when(F.col("route") == "rsid", F.col("_mchrom")).otherwise(digits_only(F.col("lift_chrom")))
-    pos = F.when(F.col("route") == "rsid", F.col("_mpos")).otherwise(F.col("lift_pos"))
-    placed = lifted.select("*", chrom.alias("_chrom"), pos.alias("_pos"))
-    keys = panel_allele_keys(cohort_variants).select(
-        F.col("chrom").alias("_kchrom"), F.col("pos").alias("_kpos"), F.col("keys").alias("_keys"))
-    probe_chrom = spread_null_key(F.when(F.col("_pos").isNotNull(), F.col("_chrom")), F.col("line_id"), "p")
-    placed = placed.withColumn("_pchrom", probe_chrom)
-    joined = placed.join(keys, (placed["_pchrom"] == keys["_kchrom"]) & (placed["_pos"] == keys["_kpos"]), "left")
+    lifted = lift_routed(bound, parse_chain_blocks(chain_lines))
+    sep = F.lit(KEY_SEPARATOR)
+    lift_chrom = digits_only(F.col("lift_chrom"))
+    key = (F.when(F.col("route") == "rsid", F.concat(F.lit("r"), sep, F.col("variant")))
+           .when((F.col("route") == "position") & F.col("lift_pos").isNotNull(),
+                 F.concat(F.lit("p"), sep, lift_chrom, sep, F.col("lift_pos").cast("string"))))
+    probe = lifted.withColumn("_key", spread_null_key(key, F.col("line_id"), "k"))
+    lookup = placement_lookup(dbsnp_sites, cohort_variants)
+    joined = probe.join(lookup, probe["_key"] == lookup["key"], "left")
+    chrom = F.when(F.col("route") == "rsid", F.col("m_chrom")).otherwise(lift_chrom)
+    pos = F.when(F.col("route") == "rsid", F.col("m_pos")).otherwise(F.col("lift_pos"))
     a1, a2 = F.upper("a1"), F.upper("a2")
-    status = allele_match_status(F.col("_chrom"), F.col("_pos"), a1, a2)
+    status = allele_match_status(chrom, pos, a1, a2)
     reason = (F.when(F.col("effect_status") == "effect_missing", F.lit("effect_missing"))
-              .when((F.col("route") == "rsid") & F.col("_mpos").isNull(), F.lit("rsid_missing"))
+              .when((F.col("route") == "rsid") & F.col("m_pos").isNull(), F.lit("rsid_missing"))
               .when(F.col("effect_status") == "or_problems", F.lit("or_problems"))
               .when((F.col("route") == "format") | F.col("short"), F.lit("format"))
               .when(status != "kept", status))
@@ -168,7 +187,7 @@ def tag_lines(lines: DataFrame, manifest: DataFrame, dbsnp_sites: DataFrame,
         F.col("effect").alias("raw_effect"), F.col("pval").alias("raw_pval"),
         a1.alias("a1"), a2.alias("a2"),
         F.col("effect_value").alias("effect"), F.col("pval").try_cast("double").alias("p"),
-        F.col("_chrom").alias("chrom"), F.col("_pos").alias("pos"),
+        chrom.alias("chrom"), pos.alias("pos"),
         (needs_lift & F.col("lift_pos").isNull()).alias("lift_failed"),
         "effect_status", reason.alias("reason"))
 

@@ -61,8 +61,9 @@ def fit_weights(spark: SparkSession, data_dir: str, std: DataFrame,
     # Effects and the LD panel feed both the packing of fits into tasks and the fits;
     # storing them once keeps harmonisation and the genotype pass from running twice.
     std = cut_lineage(std.select("study", "variant_id", "std_effect", "n"))
-    blocks = shrinkage.block_effects(std, cut_lineage(ld_panel(spark, data_dir)))
-    fitted = shrinkage.fit_blocks(blocks, settings)
+    panel = cut_lineage(ld_panel(spark, data_dir))
+    blocks = shrinkage.block_effects(std, panel)
+    fitted = shrinkage.fit_blocks(blocks, settings, shrinkage.fit_tasks(std, panel))
     snp_info = ld.allele_frequencies(t.genotype_packed, t.cohort_variants, t.cohort_samples)
     per_allele = shrinkage.per_allele_weights(fitted, snp_info).filter(F.col("weight").isNotNull())
     stamped = per_allele.withColumn("fitted_at", F.current_timestamp())
