@@ -35,13 +35,13 @@ def test_study_files_keep_line_order(spark, out_dir):
 def test_vcf_bim_fam_and_chain(spark, out_dir):
     write(f"{out_dir}/d.vcf", "##fileformat=VCFv4.2\n#CHROM\tPOS\tID\tREF\tALT\tQUAL\tFILTER\tINFO\n"
                               "1\t100\trs1\tA\tG\t.\t.\tRS=1\n1\t200\trs2\tC\tT,G\t.\t.\tRS=2\n")
-    assert [tuple(r) for r in files.read_dbsnp_vcf(spark, f"{out_dir}/d.vcf").collect()] == [
+    assert sorted(tuple(r) for r in files.read_dbsnp_vcf(spark, f"{out_dir}/d.vcf").collect()) == [
         ("1", 100, "rs1", "A", "G", "RS=1"), ("1", 200, "rs2", "C", "T,G", "RS=2")]
     write(f"{out_dir}/c.bim", "1\tchr1_100_A_G\t0\t100\tG\tA\n1\tchr1_200_C_T\t0\t200\tT\tC\n")
-    bim = files.read_bim_indexed(spark, f"{out_dir}/c.bim").collect()
+    bim = files.read_bim_indexed(spark, f"{out_dir}/c.bim").orderBy("variant_index").collect()
     assert [(r.variant_index, r.variant_id, r.a1) for r in bim] == [(0, "chr1_100_A_G", "G"), (1, "chr1_200_C_T", "T")]
     write(f"{out_dir}/c.fam", "F1 S1 0 0 1 -9\nF2 S2 0 0 2 -9\n")
-    assert [(r.sample_id, r.sex, r.sample_index) for r in files.read_fam(spark, f"{out_dir}/c.fam").collect()] == [
+    assert [(r.sample_id, r.sex, r.sample_index) for r in files.read_fam(spark, f"{out_dir}/c.fam").orderBy("sample_index").collect()] == [
         ("S1", 1, 0), ("S2", 2, 1)]
     write(f"{out_dir}/hg19.chain", "chain 1 chr1 100 + 0 10 chr1 100 + 0 10 1\n10\n\n")
     chain = files.read_chain_files(spark, {"hg19": f"{out_dir}/hg19.chain"}).orderBy("line_no").collect()
