@@ -27,13 +27,3 @@ def allele_key(a1: Column, a2: Column) -> tuple[Column, Column]:
 def is_single_base(allele: Column) -> Column:
     """True for a one-letter nucleotide."""
     return allele.rlike("^[ACGT]$")
-
-
-def is_strand_ambiguous(a1: Column, a2: Column) -> Column:
-    """A/T and C/G pairs read the same on both strands."""
-    return complement(a1) == a2
-
-
-def same_pair(x1: Column, x2: Column, y1: Column, y2: Column) -> Column:
-    """{x1, x2} equals {y1, y2} in either order."""
-    return ((x1 == y1) & (x2 == y2)) | ((x1 == y2) & (x2 == y1))

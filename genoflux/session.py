@@ -33,18 +33,6 @@ def build_session(master: str | None = None, app_name: str = "genoflux",
     return builder.getOrCreate()
 
 
-def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder named by the cluster in ``spark.checkpoint.dir``."""
-    found = spark.sparkContext.getCheckpointDir()
-    if not found:
-        found = spark.conf.get("spark.checkpoint.dir", None)
-        if found:
-            spark.sparkContext.setCheckpointDir(found)
-    if not found:
-        raise RuntimeError("spark.checkpoint.dir is not set; jobs that cut lineage need a shared folder")
-    return found
-
-
 def output_dir(spark: SparkSession) -> str:
     """Root folder for tables written by the jobs.
 

@@ -64,3 +64,19 @@ def test_native_weights_cover_aligned_variants(spark, sf001):
     assert weights.select("study", "snp").distinct().count() == len(rows)
     aligned = {(r.pheno, r.variant_id) for r in models.align_native_to_panel(spark, sf001).collect()}
     assert {(r.study, r.snp) for r in rows} <= aligned
+
+
+def test_resumed_fit_writes_only_missing_partitions(spark, out_dir):
+    import os
+    data = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    table = out_dir + "/weights"
+    from genoflux.operators.shrinkage import TRIAL_SETTINGS
+    first = models.fit_native_weights(spark, data, weights_table=table, chroms=["1", "2"], settings=TRIAL_SETTINGS)
+    assert {r.chrom for r in first.select("chrom").distinct().collect()} == {"1", "2"}
+    study = first.select("study").first()[0]
+    part = f"{table}/study={study}/chrom=1"
+    before = {f: os.path.getmtime(os.path.join(part, f)) for f in os.listdir(part)}
+    second = models.fit_native_weights(spark, data, weights_table=table, chroms=["1", "2", "3"], settings=TRIAL_SETTINGS)
+    assert {r.chrom for r in second.select("chrom").distinct().collect()} == {"1", "2", "3"}
+    after = {f: os.path.getmtime(os.path.join(part, f)) for f in os.listdir(part)}
+    assert before == after
