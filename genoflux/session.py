@@ -33,6 +33,15 @@ def build_session(master: str | None = None, app_name: str = "genoflux",
     return builder.getOrCreate()
 
 
+def shared_checkpoint_dir(spark: SparkSession) -> str | None:
+    """The shared folder the cluster names for checkpoints, if any."""
+    try:
+        found = spark.sparkContext.getCheckpointDir()
+    except Exception:
+        found = None
+    return found or spark.conf.get("spark.checkpoint.dir", None)
+
+
 def output_dir(spark: SparkSession) -> str:
     """Root folder for tables written by the jobs.
 
@@ -41,9 +50,7 @@ def output_dir(spark: SparkSession) -> str:
     """
     root = spark.conf.get(OUTPUT_DIR_KEY, None)
     if not root:
-        shared = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-        if not shared:
-            shared = spark.conf.get("spark.sql.warehouse.dir")
+        shared = shared_checkpoint_dir(spark) or spark.conf.get("spark.sql.warehouse.dir")
         root = shared.rstrip("/") + "/genoflux-output"
     return root.rstrip("/")
 
@@ -61,7 +68,7 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     loss of executors, and unlike an RDD checkpoint it computes ``df`` only once.
     """
     spark = df.sparkSession
-    shared = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    shared = shared_checkpoint_dir(spark)
     root = shared.rstrip("/") + "/genoflux-stages" if shared else output_dir(spark) + "/stages"
     path = f"{root}/{uuid.uuid4().hex}"
     df.write.parquet(path)

@@ -9,7 +9,7 @@ samples.
 Two decoders serve different jobs:
 
 * ``decode_genotypes`` expands to one row per (variant, sample) with JVM expressions; it is
-  the reference form for checks and small extracts.
+  the plain form for checks and small extracts.
 * ``unpack_codes`` decodes a batch of rows into a NumPy matrix inside Arrow UDFs; the
   scoring and LD jobs use it so that samples x variants never exists as rows.
 """
