@@ -81,7 +81,9 @@ def decode_genotypes(genotype_packed: DataFrame, cohort_variants: DataFrame,
     ``dosage`` counts copies of the id's alt allele: the a1 copies when a1 is the id's
     alt, else 2 minus them; null for a missing call. Columns: variant_id, sample_id, dosage.
     """
-    oriented = genotype_packed.join(variant_orientation(cohort_variants), "variant_id")
+    # One narrow row per panel variant, shipped to the genotype scan when small enough so
+    # the packed rows are expanded where they are read.
+    oriented = genotype_packed.join(bounded_broadcast(variant_orientation(cohort_variants)), "variant_id")
     k = F.col("_k")
     byte = F.conv(F.substr(F.hex(F.col("codes")), F.floor(k / 4) * 2 + 1, F.lit(2)), 16, 10).cast("int")
     code = F.call_function("shiftright", byte, F.pmod(k, F.lit(4)) * 2).bitwiseAND(F.lit(3))
