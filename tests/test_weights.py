@@ -86,3 +86,19 @@ def test_merge_chromosome_weights_order(spark):
     rows = [("S", c, f"v{c}", p, "A", "G", 0.1, NEW) for c, p in (("10", 1), ("2", 9), ("2", 3), ("X", 1))]
     got = merge_chromosome_weights(fits(spark, rows), ["2", "10"]).orderBy("row_order").collect()
     assert [(r.chrom, r.pos, r.row_order) for r in got] == [("2", 3, 1), ("2", 9, 2), ("10", 1, 3)]
+
+
+def test_stream_of_landed_fits(spark, out_dir):
+    from genoflux.streaming.weight_stream import fold_landed_fits
+    landing, table, ckpt = out_dir + "/landing", out_dir + "/weights", out_dir + "/ckpt"
+    fits(spark, [("S", "1", "old", 1, "A", "G", 1.0, OLD), ("S", "2", "two", 2, "A", "G", 2.0, OLD)]) \
+        .write.mode("append").parquet(landing)
+    got = fold_landed_fits(spark, landing, table, ckpt)
+    assert sorted(r.snp for r in got.collect()) == ["old", "two"]
+    # a newer fit of chrom 1 and a replay of the old one arrive later, in either order
+    fits(spark, [("S", "1", "new", 1, "A", "G", 3.0, NEW)]).write.mode("append").parquet(landing)
+    fits(spark, [("S", "1", "old", 1, "A", "G", 1.0, OLD)]).write.mode("append").parquet(landing)
+    got = fold_landed_fits(spark, landing, table, ckpt)
+    assert sorted(r.snp for r in got.collect()) == ["new", "two"]
+    # nothing new landed: the table stays as it is
+    assert sorted(r.snp for r in fold_landed_fits(spark, landing, table, ckpt).collect()) == ["new", "two"]
