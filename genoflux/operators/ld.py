@@ -182,14 +182,15 @@ def ld_correlations(genotype_packed: DataFrame, cohort_variants: DataFrame, coho
                     ld_blocks: DataFrame) -> DataFrame:
     """Pearson r of alt dosages for every unordered pair of variants sharing a block.
 
-    Columns: chrom (without 'chr'), block_start, variant_a < variant_b, n_samples (both
-    called), r (null for zero variance or fewer than two samples).
+    Columns: chrom and block_start of the block (as stored in the block table, like
+    ``assign_ld_blocks``), variant_a < variant_b, n_samples (both called), r (null for zero
+    variance or fewer than two samples).
     """
     assigned = assign_ld_blocks(cohort_variants, ld_blocks)
     rows = _block_rows(genotype_packed, cohort_variants, cohort_samples, assigned)
     pairs = rows.groupBy("block_chrom", "block_start").applyInPandas(_pairs, PAIR_SCHEMA)
     r = F.when(~F.isnan("r") & (F.col("n_samples") >= 2), F.col("r"))
-    return pairs.select(strip_chr(F.col("block_chrom")).alias("chrom"), "block_start",
+    return pairs.select(F.col("block_chrom").alias("chrom"), "block_start",
                         "variant_a", "variant_b", "n_samples", r.alias("r"))
 
 

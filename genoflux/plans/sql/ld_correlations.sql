@@ -38,7 +38,7 @@ sums AS (
     JOIN dosages dy ON dy.variant_id = q.variant_b AND dy.sample_id = dx.sample_id
     WHERE dx.dosage IS NOT NULL AND dy.dosage IS NOT NULL
     GROUP BY ALL)
-SELECT regexp_replace(q.chrom, '^chr', '') AS chrom, q.block_start, q.variant_a, q.variant_b, coalesce(s.n, 0) AS n_samples,
+SELECT q.chrom, q.block_start, q.variant_a, q.variant_b, coalesce(s.n, 0) AS n_samples,
        CASE WHEN s.n >= 2 AND s.n * s.sxx - s.sx * s.sx > 0 AND s.n * s.syy - s.sy * s.sy > 0
             THEN (s.n * s.sxy - s.sx * s.sy) / sqrt((s.n * s.sxx - s.sx * s.sx) * (s.n * s.syy - s.sy * s.sy)) END AS r
 FROM pair_ids q LEFT JOIN sums s ON q.variant_a = s.variant_a AND q.variant_b = s.variant_b
