@@ -90,3 +90,14 @@ def test_normal_quantile_matches_python(spark):
 def test_posterior_mean_fixed_psi():
     got = posterior_mean_fixed_psi(np.array([[1.0, 0.5], [0.5, 1.0]]), np.array([0.03, 0.0]))
     assert got == pytest.approx([0.016, -0.004], abs=1e-12)
+
+
+def test_allele_key_ignores_order_and_strand_for_single_bases(spark):
+    comp = {"A": "T", "T": "A", "C": "G", "G": "C"}
+    pairs = [(x, y) for x in "ACGT" for y in "ACGT" if x != y]
+    rows = [(x, y, y, x, comp[x], comp[y]) for x, y in pairs]
+    df = spark.createDataFrame(rows, "a string, b string, sa string, sb string, ca string, cb string")
+    keys = [allele_key(F.col(p), F.col(q)) for p, q in (("a", "b"), ("sa", "sb"), ("ca", "cb"))]
+    cols = [F.struct(lo, hi).alias(f"k{i}") for i, (lo, hi) in enumerate(keys)]
+    for r in df.select(*cols).collect():
+        assert r.k0 == r.k1 == r.k2

@@ -57,3 +57,15 @@ def test_named_position_columns_missing_from_header_fall_back_to_the_id(spark):
                                   "line_id bigint, filename string, line_no bigint, line string")
     bound = bind_roles(lines, manifest, check=False)
     assert [(r.route, r.chrom, r.pos) for r in route_variants(bound).collect()] == [("position", "3", 1500)]
+
+
+def test_results_do_not_depend_on_partition_count(spark, sf001):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        runs = []
+        for n in ("3", "17"):
+            spark.conf.set("spark.sql.shuffle.partitions", n)
+            runs.append(sorted(tuple(r) for r in sumstats.harmonize_sumstats(spark, sf001).collect()))
+        assert runs[0] == runs[1]
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
