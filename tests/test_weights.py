@@ -102,3 +102,24 @@ def test_stream_of_landed_fits(spark, out_dir):
     assert sorted(r.snp for r in got.collect()) == ["new", "two"]
     # nothing new landed: the table stays as it is
     assert sorted(r.snp for r in fold_landed_fits(spark, landing, table, ckpt).collect()) == ["new", "two"]
+
+
+def test_ordered_rank_matches_a_local_sort_for_random_tables(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    rows_strategy = st.lists(st.tuples(st.sampled_from(["a", "b", "c", None]), st.integers(-5, 5),
+                                       st.integers(0, 10_000)), min_size=1, max_size=60, unique_by=lambda r: r[2])
+
+    @settings(max_examples=8, deadline=None)
+    @given(rows=rows_strategy, parts=st.integers(1, 7))
+    def check(rows, parts):
+        df = spark.createDataFrame(rows, "g string, k int, id int")
+        got = ordered_rank(df, [F.col("k").asc(), F.col("id").asc()], ["g"], num_partitions=parts).collect()
+        want = {}
+        for g in {r[0] for r in rows}:
+            ordered = sorted((r for r in rows if r[0] == g), key=lambda r: (r[1], r[2]))
+            want.update({r[2]: i + 1 for i, r in enumerate(ordered)})
+        assert {r.id: r.rank for r in got} == want
+
+    check()
