@@ -33,6 +33,17 @@ def split_on(text: Column, delimiter: Column) -> Column:
             .otherwise(F.split(text, " ", -1)))
 
 
+def last_studies(manifest: DataFrame, n: int) -> DataFrame:
+    """The last ``n`` rows of a manifest read from Parquet, in file and row order.
+
+    Uses the file source's ``_metadata`` (file path and row index), so it applies to a
+    manifest DataFrame read straight from its files. The manifest is a small fixed table.
+    """
+    place = [F.col("_metadata.file_path").desc(), F.col("_metadata.row_index").desc()]
+    ranked = manifest.select("*", F.row_number().over(Window.orderBy(*place)).alias("_from_end"))
+    return ranked.filter(F.col("_from_end") <= n).drop("_from_end")
+
+
 def published_studies(manifest: DataFrame) -> DataFrame:
     """One row per published study with its delimiter, header names and role positions.
 
@@ -103,16 +114,19 @@ def require_study_columns(manifest: DataFrame) -> None:
         raise ValueError(f"study headers lack required columns: {listed}")
 
 
-def bind_roles(lines: DataFrame, manifest: DataFrame, check: bool = True) -> DataFrame:
+def bind_roles(lines: DataFrame, manifest: DataFrame, check: bool = True, last_n: int | None = None) -> DataFrame:
     """Every line of a published study with its role values bound by header position.
 
     Columns: line_id, line_no, study, variant, chrom, pos, a1, a2, effect, pval, short,
-    located (both chrom and pos roles are named and found in the header, so lines are
+    With ``last_n`` only the last ``last_n`` studies of the manifest (``last_studies``) are
+    read. located (both chrom and pos roles are named and found in the header, so lines are
     placed by those columns rather than by the digits of their id), effect_type (lower
     case) and build.
     chrom and pos stay null unless both roles are named; ``short`` marks lines with fewer
     fields than the header, whose missing roles are null.
     """
+    if last_n is not None:
+        manifest = last_studies(manifest, last_n)
     if check:
         require_study_columns(manifest)
     studies = published_studies(manifest)

@@ -69,3 +69,14 @@ def test_results_do_not_depend_on_partition_count(spark, sf001):
         assert runs[0] == runs[1]
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_last_n_studies_in_manifest_order(spark, sf001):
+    from genoflux.sources.sumstats import bind_roles, last_studies
+    manifest = spark.read.parquet(f"{sf001}/study_manifest.parquet")
+    names = [r.filename for r in manifest.select("filename", "_metadata.row_index").orderBy("row_index").collect()]
+    assert sorted(r.filename for r in last_studies(manifest, 3).collect()) == sorted(names[-3:])
+    lines = spark.read.parquet(f"{sf001}/sumstat_lines.parquet")
+    studies = {r.study for r in bind_roles(lines, manifest, last_n=10).select("study").distinct().collect()}
+    published_tail = [r.filename for r in last_studies(manifest, 10).collect()]
+    assert studies <= set(published_tail)
