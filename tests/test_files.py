@@ -93,3 +93,15 @@ def test_harmonized_files(spark, sf001, out_dir):
     kept = {r.study: r.kept_rows for r in report}
     rows = sum(1 for _ in gzip.open(f"{out_dir}/h/harmonized/study={some}/{files_[0]}", "rt")) - 1
     assert rows == kept[some]
+
+
+def test_line_numbers_across_splits_of_one_file(spark, out_dir):
+    rows = [f"line-{i:06d}\t" + "x" * (i % 50) for i in range(6000)]
+    write(f"{out_dir}/big.txt", "\n".join(rows) + "\n")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "32k")
+        got = files.read_text_lines(spark, f"{out_dir}/big.txt").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert sorted((r.line_no, r.line) for r in got) == list(enumerate(rows))
