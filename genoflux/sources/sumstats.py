@@ -172,9 +172,11 @@ def trial_study_lines(lines: DataFrame, manifest: DataFrame, n: int = 30) -> Dat
     """The ``n`` lines with the smallest line_no of every published study, split into fields.
 
     ``row_number() <= n`` lets Spark apply a per-partition group limit before the shuffle,
-    so only ``n`` lines per study and partition move, however large a study is.
+    so only ``n`` lines per study and partition move, however large a study is; only the
+    kept lines are split.
     """
-    split = split_sumstat_lines(lines, manifest)
+    studies = bounded_broadcast(published_studies(manifest).select(F.col("study").alias("filename"), "delim"))
     rank = F.row_number().over(Window.partitionBy("filename").orderBy("line_no", "line_id"))
-    return (split.withColumn("_rank", rank).filter(F.col("_rank") <= n)
-            .select("line_id", "filename", "line_no", "fields"))
+    first = (lines.join(studies, "filename").select("line_id", "filename", "line_no", "line", "delim")
+             .withColumn("_rank", rank).filter(F.col("_rank") <= n))
+    return first.select("line_id", "filename", "line_no", split_on(F.col("line"), F.col("delim")).alias("fields"))
