@@ -113,7 +113,7 @@ def _powers(base: int, n: int) -> np.ndarray:
         found = np.full(max(n, 1), base, np.uint64)
         found[0] = 1
         _POWERS[base] = np.cumprod(found, out=found)
-    return _POWERS[base]
+    return _POWERS[base][:n]
 
 
 def ragged_take(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
