@@ -1,4 +1,4 @@
-"""Connected components of a graph given as a table of edges.
+"""Connected components of a graph given as a table of edges, or of rows that share keys.
 
 The edges are rewired in alternating rounds: every node links its larger neighbours to its
 smallest neighbour, then every node links its smaller neighbours and itself to the smallest.
@@ -9,6 +9,8 @@ component as a whole, and each round is stored so that a lost executor repeats o
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -52,3 +54,38 @@ def _large_star(stars: DataFrame) -> DataFrame:
 def _small_star(stars: DataFrame) -> DataFrame:
     linked = _linked_to_smallest(stars.selectExpr("a as node", "b as neighbour"))
     return _pairs(linked.selectExpr("neighbour as a", "low as b").unionByName(linked.selectExpr("node as a", "low as b")))
+
+
+def shared_keys(keys: DataFrame) -> DataFrame:
+    """(key, id, low): the ids of every key that at least two of them have, and the smallest.
+
+    Keys that one id has alone, usually almost all, are dropped by counting before rows meet.
+    """
+    shared = keys.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high").drop("high")
+    return keys.join(shared, "key").select("key", "id", "low")
+
+
+def linked_components(members: DataFrame, verify: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """(id, component) over the links that ``verify`` finds among ids that share a key.
+
+    ``members`` comes from ``shared_keys``; ``verify`` keeps the pairs (a, b) that are linked.
+    No key's rows are expanded into all their pairs: ids are first tried with the smallest of
+    their key. Then only ids of a key that are still in different components are paired, so no
+    link between components is missed.
+    """
+    tried = cut_lineage(members.where("id != low").select(F.col("low").alias("a"), F.col("id").alias("b")).distinct())
+    links = cut_lineage(verify(tried))
+    rest = _unsettled_pairs(members, connected_components(links)).join(tried, ["a", "b"], "left_anti")
+    return connected_components(links.unionByName(verify(rest)))
+
+
+def _unsettled_pairs(members: DataFrame, components: DataFrame) -> DataFrame:
+    """The distinct pairs of ids that share a key but not a component."""
+    placed = members.join(components, "id", "left").select("key", "id", F.coalesce("component", "id").alias("part"))
+    mixed = placed.groupBy("key").agg(F.min("part").alias("x"), F.max("part").alias("y")).where("x < y").select("key")
+    placed = cut_lineage(placed.join(mixed, "key"))
+    parts = placed.select("key", "part").distinct()
+    meeting = parts.withColumnRenamed("part", "part_a").join(parts.withColumnRenamed("part", "part_b"), "key").where("part_a < part_b")
+    return cut_lineage(meeting.join(placed.selectExpr("key", "part as part_a", "id as a"), ["key", "part_a"])
+                       .join(placed.selectExpr("key", "part as part_b", "id as b"), ["key", "part_b"])
+                       .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from genoflux.llm.components import connected_components
+from genoflux.llm.components import linked_components, shared_keys
 from genoflux.llm.text_arrays import as_signed, byte_codes, map_slices, mix64, span_hashes, text_bytes, word_spans
 from genoflux.session import cut_lineage
 
@@ -95,15 +95,9 @@ def sketch_texts(docs: DataFrame, percent: int, words: int) -> DataFrame:
 
 
 def block_members(sketches: DataFrame) -> DataFrame:
-    """(key, id, low): the nodes of every block shared by at least two, and the smallest of them.
-
-    Nodes are the smallest ids of each set; blocks nobody shares, almost all, are dropped by
-    counting before rows are paired with their block.
-    """
+    """(key, id, low): the nodes of every block shared by at least two; a node is the smallest id of a set."""
     nodes = sketches.where("size > 0").groupBy("set_hash").agg(F.min("id").alias("id"))
-    keys = sketches.join(nodes, ["set_hash", "id"]).select("id", F.explode("keys").alias("key")).distinct()
-    shared = keys.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high").drop("high")
-    return keys.join(shared, "key").select("key", "id", "low")
+    return shared_keys(sketches.join(nodes, ["set_hash", "id"]).select("id", F.explode("keys").alias("key")).distinct())
 
 
 def verified_links(pairs: DataFrame, texts: DataFrame, percent: int, words: int) -> DataFrame:
@@ -120,18 +114,6 @@ def verified_links(pairs: DataFrame, texts: DataFrame, percent: int, words: int)
     return map_slices(both, work, "a long, b long", text_col="text_a")
 
 
-def _unsettled_pairs(members: DataFrame, components: DataFrame) -> DataFrame:
-    """The distinct pairs of nodes that share a block but not a component."""
-    placed = members.join(components, "id", "left").select("key", "id", F.coalesce("component", "id").alias("part"))
-    mixed = placed.groupBy("key").agg(F.min("part").alias("x"), F.max("part").alias("y")).where("x < y").select("key")
-    placed = cut_lineage(placed.join(mixed, "key"))
-    parts = placed.select("key", "part").distinct()
-    meeting = parts.withColumnRenamed("part", "part_a").join(parts.withColumnRenamed("part", "part_b"), "key").where("part_a < part_b")
-    return (meeting.join(placed.selectExpr("key", "part as part_a", "id as a"), ["key", "part_a"])
-            .join(placed.selectExpr("key", "part as part_b", "id as b"), ["key", "part_b"])
-            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-
-
 def similar_groups(docs: DataFrame, percent: int = 80, words: int = 5, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(id, size, component): each text's number of shingles and its group of near copies.
 
@@ -145,10 +127,7 @@ def similar_groups(docs: DataFrame, percent: int = 80, words: int = 5, id_col: s
     members = cut_lineage(block_members(sketches))
     # Only texts that share a block are compared, so only those are kept at hand.
     needed = cut_lineage(texts.join(members.select("id").distinct(), "id", "left_semi"))
-    tried = cut_lineage(members.where("id > low").select(F.col("low").alias("a"), F.col("id").alias("b")).distinct())
-    links = cut_lineage(verified_links(tried, needed, percent, words))
-    rest = _unsettled_pairs(members, connected_components(links)).join(tried, ["a", "b"], "left_anti")
-    components = connected_components(links.unionByName(verified_links(rest, needed, percent, words)))
+    components = linked_components(members, lambda pairs: verified_links(pairs, needed, percent, words))
     nodes = sketches.where("size > 0").groupBy("set_hash").agg(F.min("id").alias("node"))
     placed = nodes.join(components, nodes["node"] == components["id"], "left").select(
         "set_hash", F.coalesce("component", "node").alias("component"))
