@@ -178,7 +178,7 @@ def tag_lines(lines: DataFrame, manifest: DataFrame, dbsnp_sites: DataFrame,
     reason = (F.when(F.col("effect_status") == "effect_missing", F.lit("effect_missing"))
               .when((F.col("route") == "rsid") & F.col("m_pos").isNull(), F.lit("rsid_missing"))
               .when(F.col("effect_status") == "or_problems", F.lit("or_problems"))
-              .when((F.col("route") == "format") | F.col("short"), F.lit("format"))
+              .when((F.col("route") == "format") | F.col("truncated"), F.lit("format"))
               .when(status != "kept", status))
     needs_lift = (F.col("route") == "position") & (source_build(F.col("build")) != TARGET_BUILD)
     return joined.select(
@@ -207,23 +207,25 @@ def reject_quarantine(tagged: DataFrame) -> DataFrame:
         "raw_chrom", "raw_pos", "raw_effect", "raw_pval")
 
 
-def harmonization_report(tagged: DataFrame, cohort_variants: DataFrame) -> DataFrame:
+def harmonization_report(tagged: DataFrame, cohort_variants: DataFrame, lines: DataFrame) -> DataFrame:
     """Per study: line counts by route and reason, the conservation check and retention ratios.
 
     ``balanced`` checks input = rsid rows + positional rows + first-stage rejects, where the
-    first stage is everything before position matching. ``kept_of_panel`` divides kept rows by
+    first stage is everything before position matching and the input is counted in ``lines``
+    themselves, so a line that a join lost or repeated shows. ``kept_of_panel`` divides kept rows by
     the number of distinct panel positions.
     """
     first_stage = F.col("reason").isin("effect_missing", "rsid_missing", "or_problems", "format")
     aggs = [
-        F.count(F.lit(1)).alias("input_lines"),
         F.count_if((F.col("route") == "rsid") & ~F.coalesce(first_stage, F.lit(False))).alias("rsid_rows"),
         F.count_if((F.col("route") == "position") & ~F.coalesce(first_stage, F.lit(False))).alias("positional_rows"),
         F.count_if(first_stage).alias("first_stage_rejects"),
         F.count_if(F.col("lift_failed")).alias("failed_lifts"),
         F.count_if(F.col("reason").isNull()).alias("kept_rows"),
     ] + [F.count_if(F.col("reason") == r).alias(r) for r in REASONS]
-    report = tagged.groupBy("study").agg(*aggs)
+    counted = lines.groupBy(F.col("filename").alias("study")).agg(F.count(F.lit(1)).alias("input_lines"))
+    report = tagged.groupBy("study").agg(*aggs).join(counted, "study")
+    report = report.select("study", "input_lines", *[c for c in report.columns if c not in ("study", "input_lines")])
     n_positions = panel_positions(cohort_variants).agg(F.count(F.lit(1))).scalar()
     return report.select(
         "*",

@@ -18,8 +18,8 @@ from pyspark.sql.window import Window
 
 from genoflux.functions.alleles import is_single_base
 from genoflux.functions.ids import strip_chr, with_chr
-from genoflux.operators.common import bounded_broadcast, interval_bins
-from genoflux.sources.genotypes import unpack_codes, variant_orientation, with_sample_offsets
+from genoflux.operators.common import interval_bins
+from genoflux.sources.genotypes import real_offsets, unpack_codes, variant_orientation, with_sample_offsets
 from genoflux.sources.panel import parse_panel_ids
 
 # Width of the genome bins used to find a variant's block.
@@ -43,7 +43,6 @@ def assign_ld_blocks(cohort_variants: DataFrame, ld_blocks: DataFrame) -> DataFr
     blocks = distinct_blocks(ld_blocks).select(
         "chrom", "start", "end",
         F.explode(interval_bins(F.col("start"), F.col("end"), BLOCK_BIN_WIDTH)).alias("_bin"))
-    blocks = bounded_broadcast(blocks)
     cond = ((probe["_bchrom"] == blocks["chrom"]) & (probe["_bin"] == blocks["_bin"])
             & (blocks["start"] <= probe["_pos"]) & (probe["_pos"] < blocks["end"]))
     joined = probe.join(blocks, cond)
@@ -72,7 +71,7 @@ def _a1_counts(pdf: pd.DataFrame) -> pd.DataFrame:
     """Per genotype row: number of called real samples and their a1 copies."""
     out_called, out_sum = np.zeros(len(pdf), np.int64), np.zeros(len(pdf), np.int64)
     for _, idx in pdf.groupby("sample_block").indices.items():
-        offsets = np.asarray(pdf["offsets"].iloc[idx[0]], dtype=np.int64)
+        offsets = real_offsets(pdf.iloc[idx])
         g = unpack_codes(pdf["codes"].iloc[idx].tolist(), int(offsets.max()) + 1)[:, offsets]
         called = g >= 0
         out_called[idx] = called.sum(axis=1)
@@ -88,7 +87,7 @@ def allele_frequencies(genotype_packed: DataFrame, cohort_variants: DataFrame,
     partial aggregate. Columns: chrom, variant_id, pos, a1, a2, a1_freq (null when no call),
     n_called.
     """
-    rows = with_sample_offsets(genotype_packed, cohort_samples).select("variant_id", "sample_block", "codes", "offsets")
+    rows = with_sample_offsets(genotype_packed, cohort_samples).select("variant_id", "sample_block", "codes", "n_samples", "offsets")
 
     def count_batches(batches):
         for pdf in batches:
@@ -119,7 +118,7 @@ def block_moments(pdf: pd.DataFrame) -> tuple[list[str], np.ndarray, np.ndarray]
     sxy = np.zeros((m, m))
     for _, idx in pdf.groupby("sample_block").indices.items():
         part = pdf.iloc[idx]
-        offsets = np.asarray(part["offsets"].iloc[0], dtype=np.int64)
+        offsets = real_offsets(part)
         g = unpack_codes(part["codes"].tolist(), int(offsets.max()) + 1)[:, offsets].astype(np.float64)
         called = g >= 0
         alt = np.where(part["a1_is_alt"].to_numpy()[:, None], g, 2.0 - g)
@@ -147,9 +146,9 @@ def _block_rows(genotype_packed: DataFrame, cohort_variants: DataFrame, cohort_s
     variants = assigned.join(panel, "variant_id").join(variant_orientation(cohort_variants), "variant_id")
     # One narrow row per panel variant: shipped to the genotype scan when it is small
     # enough, so the packed rows shuffle only once, to their block's group.
-    rows = with_sample_offsets(genotype_packed, cohort_samples).join(bounded_broadcast(variants), "variant_id")
+    rows = with_sample_offsets(genotype_packed, cohort_samples).join(variants, "variant_id")
     return rows.select(F.col("chrom").alias("block_chrom"), F.col("start").alias("block_start"),
-                       "variant_id", "pos", "a1_is_alt", "sample_block", "codes", "offsets")
+                       "variant_id", "pos", "a1_is_alt", "sample_block", "codes", "n_samples", "offsets")
 
 
 PAIR_SCHEMA = "block_chrom string, block_start long, variant_a string, variant_b string, n_samples long, r double"

@@ -45,7 +45,7 @@ def ordered_rank(df: DataFrame, order: Sequence[Column], group_cols: Sequence[st
     cond = ranged["_pid"] == spans["_pid"]
     for g in group_cols:
         cond = cond & ranged[g].eqNullSafe(spans[f"_g_{g}"])
-    joined = ranged.join(F.broadcast(spans), cond)
+    joined = ranged.join(spans, cond)
     rank = spans["_offset"] + ranged["_mid"] - spans["_first"] + 1
     return joined.select(*[ranged[c] for c in df.columns], rank.alias(name))
 

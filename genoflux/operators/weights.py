@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from genoflux.functions.alleles import complement
 from genoflux.functions.genomic import chrom_number
 from genoflux.functions.ids import digit_runs
-from genoflux.operators.common import bounded_broadcast
 from genoflux.operators.ordering import ordered_rank
 
 WEIGHT_COLUMNS = ("study", "chrom", "snp", "pos", "a1", "a2", "weight", "fitted_at")
@@ -30,7 +29,7 @@ def latest_fits(weights: DataFrame) -> DataFrame:
     so no task ever holds a whole study. Replaying the input gives the same rows.
     """
     newest = weights.groupBy("study", "chrom").agg(F.max("fitted_at").alias("fitted_at"))
-    return weights.join(bounded_broadcast(newest), ["study", "chrom", "fitted_at"], "left_semi") \
+    return weights.join(newest, ["study", "chrom", "fitted_at"], "left_semi") \
         .select(*WEIGHT_COLUMNS)
 
 
@@ -114,8 +113,8 @@ def exclude_regions(weights: DataFrame, ranges: DataFrame) -> DataFrame:
 
     Ranges are a small fixed table and are broadcast; the weights do not shuffle.
     """
-    r = bounded_broadcast(ranges.select(F.col("study").alias("_rs"), F.col("chrom").alias("_rc"),
-                                        F.col("start").alias("_start"), F.col("end").alias("_end")))
+    r = ranges.select(F.col("study").alias("_rs"), F.col("chrom").alias("_rc"),
+                                        F.col("start").alias("_start"), F.col("end").alias("_end"))
     cond = ((weights["study"] == r["_rs"]) & (weights["chrom"] == r["_rc"])
             & (weights["pos"] >= r["_start"]) & (weights["pos"] <= r["_end"]))
     return weights.join(r, cond, "left_anti")

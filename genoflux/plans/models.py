@@ -15,6 +15,7 @@ from genoflux.plans.ld import ld_panel
 from genoflux.plans.scoring import cohort_scores
 from genoflux.plans.sumstats import tagged_lines
 from genoflux.session import cut_lineage
+from genoflux.sources.genotypes import variant_orientation
 from genoflux.sources.tables import Tables
 from genoflux.streaming import weight_store
 
@@ -54,43 +55,73 @@ def posterior_mean_fixed_psi(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fit_weights(spark: SparkSession, data_dir: str, std: DataFrame,
-                settings: SamplerSettings = SamplerSettings()) -> DataFrame:
+                settings: SamplerSettings = SamplerSettings(), panel: DataFrame | None = None,
+                snp_info: DataFrame | None = None) -> DataFrame:
     """Shrinkage weights for standardised effects (study, variant_id, std_effect, n), in cohort
-    ids and rsid form. Columns: study, chrom, snp, rsid, pos, a1, a2, weight, fitted_at."""
+    ids and rsid form. Columns: study, chrom, snp, rsid, pos, a1, a2, weight, fitted_at.
+
+    ``panel`` and ``snp_info`` are stored tables as ``build_ld_panel`` writes them; what is
+    missing is computed from the genotypes."""
     t = Tables(spark, data_dir)
+    # The panel correlates copies of each id's alt allele, while effects and weights count a1:
+    # both change sign where a1 is the ref allele.
+    sign = variant_orientation(t.cohort_variants).select(
+        "variant_id", F.when(F.col("a1_is_alt"), 1.0).otherwise(-1.0).alias("_sign"))
     # Effects and the LD panel feed both the packing of fits into tasks and the fits;
     # storing them once keeps harmonisation and the genotype pass from running twice.
-    std = cut_lineage(std.select("study", "variant_id", "std_effect", "n"))
-    panel = cut_lineage(ld_panel(spark, data_dir))
+    std = cut_lineage(std.join(sign, "variant_id").select(
+        "study", "variant_id", (F.col("std_effect") * F.col("_sign")).alias("std_effect"), "n"))
+    panel = panel if panel is not None else cut_lineage(ld_panel(spark, data_dir))
     blocks = shrinkage.block_effects(std, panel)
-    fitted = shrinkage.fit_blocks(blocks, settings, shrinkage.fit_tasks(std, panel))
-    snp_info = ld.allele_frequencies(t.genotype_packed, t.cohort_variants, t.cohort_samples)
+    fitted = shrinkage.fit_blocks(blocks, settings, shrinkage.fit_tasks(std, panel)).join(sign, "variant_id") \
+        .withColumn("std_weight", F.col("std_weight") * F.col("_sign"))
+    if snp_info is None:
+        snp_info = ld.allele_frequencies(t.genotype_packed, t.cohort_variants, t.cohort_samples)
     per_allele = shrinkage.per_allele_weights(fitted, snp_info).filter(F.col("weight").isNotNull())
     stamped = per_allele.withColumn("fitted_at", F.current_timestamp())
-    pos_to_rsid = mapping.position_to_rsid(mapping.build_rsid_map(t.dbsnp_sites, t.cohort_variants))
-    with_rsid = wt.ids_to_rsid(stamped, pos_to_rsid).withColumnRenamed("new_id", "rsid")
     # The sampler is the costly stage: store its result once so that every later use
     # (scoring sets, writes, counts) reads it instead of refitting.
-    return cut_lineage(with_rsid.select(*WEIGHT_OUTPUT))
+    return cut_lineage(_with_rsids(t, stamped))
 
 
-def _pending_only(std: DataFrame, spark: SparkSession, t: Tables, weights_table: str | None,
-                  chroms: Sequence[str], force: bool, key: str) -> DataFrame:
-    """Restrict effects to (study, chrom) pairs that the weights table does not hold yet."""
+def _with_rsids(t: Tables, weights: DataFrame) -> DataFrame:
+    """Weights with the rsid form of their ids."""
+    pos_to_rsid = mapping.position_to_rsid(mapping.build_rsid_map(t.dbsnp_sites, t.cohort_variants))
+    return wt.ids_to_rsid(weights, pos_to_rsid).withColumnRenamed("new_id", "rsid").select(*WEIGHT_OUTPUT)
+
+
+def _fit_missing(spark: SparkSession, data_dir: str, std: DataFrame, settings: SamplerSettings, weights_table: str | None,
+                 chroms: Sequence[str] | None, force: bool, panel: DataFrame | None = None,
+                 snp_info: DataFrame | None = None) -> DataFrame:
+    """Fit the (study, chrom) pairs of ``std`` that ``weights_table`` lacks, or all with ``force``.
+
+    New fits are written into the table and the whole table is returned; without a table only
+    the new fits are. ``chroms`` restricts the fits to the listed chromosomes.
+    """
+    t = Tables(spark, data_dir)
+    placed = std.join(mapping.parse_panel_ids(t.cohort_variants).select("variant_id", "chrom"), "variant_id")
+    if chroms is not None:
+        placed = placed.filter(F.col("chrom").isin(*[str(c) for c in chroms]))
+    stored = weight_store.stored_fit_times(spark, weights_table) if weights_table else None
+    if stored is not None and not force:
+        placed = placed.join(stored, ["study", "chrom"], "left_anti")
+    weights = fit_weights(spark, data_dir, placed, settings, panel, snp_info)
     if weights_table is None:
-        return std
-    stored = weight_store.stored_fit_times(spark, weights_table)
-    done = stored.select("study", "chrom", F.lit(None).cast("timestamp").alias("fitted_at")) if stored is not None \
-        else spark.createDataFrame([], "study string, chrom string, fitted_at timestamp")
-    pending = wt.pending_fits(t.study_manifest, done, chroms, force)
-    chrom_of = mapping.parse_panel_ids(t.cohort_variants).select("variant_id", "chrom")
-    return std.join(chrom_of, "variant_id").join(
-        F.broadcast(pending.withColumnRenamed("study", key)), [key, "chrom"], "left_semi").drop("chrom")
+        return weights
+    weight_store.write_partitions(weights, weights_table)
+    return _with_rsids(t, weight_store.read(spark, weights_table))
+
+
+def _snp_info(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cohort's allele frequencies, stored so that fits and scores share one genotype pass."""
+    t = Tables(spark, data_dir)
+    return cut_lineage(ld.allele_frequencies(t.genotype_packed, t.cohort_variants, t.cohort_samples))
 
 
 def fit_native_weights(spark: SparkSession, data_dir: str, run_scores: bool = False,
-                       weights_table: str | None = None, chroms: Sequence[str] = wt.DEFAULT_CHROMS,
-                       force: bool = False, settings: SamplerSettings = SamplerSettings()) -> DataFrame:
+                       weights_table: str | None = None, chroms: Sequence[str] | None = None,
+                       force: bool = False, settings: SamplerSettings = SamplerSettings(),
+                       panel: DataFrame | None = None, snp_info: DataFrame | None = None) -> DataFrame:
     """Cohort-native results to shrinkage weights against the cohort LD panel.
 
     Rows whose exact cohort id is in the panel are aligned and standardised, then fitted.
@@ -106,15 +137,12 @@ def fit_native_weights(spark: SparkSession, data_dir: str, run_scores: bool = Fa
     rows = rows.withColumn("chrom", F.regexp_replace("_c", "^chr", ""))
     aligned = native.align_to_panel(rows, t.cohort_variants, "pheno", "alt", "ref")
     std = native.standardize_effects(aligned, t.study_manifest, key="pheno").withColumnRenamed("pheno", "study")
-    std = _pending_only(std.select("study", "variant_id", "std_effect", "n"), spark, t, weights_table,
-                        chroms, force, "study")
-    weights = fit_weights(spark, data_dir, std, settings)
-    if weights_table is not None:
-        weight_store.write_partitions(weights, weights_table)
-        weights = weight_store.read(spark, weights_table)
+    snp_info = snp_info if snp_info is not None else _snp_info(spark, data_dir)
+    weights = _fit_missing(spark, data_dir, std.select("study", "variant_id", "std_effect", "n"), settings,
+                           weights_table, chroms, force, panel, snp_info)
     if run_scores:
         used = weights.select("study", F.col("snp").alias("variant_id"), "a1", "weight")
-        return cohort_scores(t, used)
+        return cohort_scores(t, used, snp_info.select("variant_id", "a1_freq"))
     return weights
 
 
@@ -151,16 +179,21 @@ def published_standardized(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("study", "variant_id", "std_effect", "n")
 
 
-def fit_published_weights(spark: SparkSession, data_dir: str,
-                          settings: SamplerSettings = SamplerSettings()) -> DataFrame:
-    """Published studies to shrinkage weights in cohort-id (snp) and rsid form, no scoring."""
-    return fit_weights(spark, data_dir, published_standardized(spark, data_dir), settings)
+def fit_published_weights(spark: SparkSession, data_dir: str, settings: SamplerSettings = SamplerSettings(),
+                          weights_table: str | None = None, chroms: Sequence[str] | None = None, force: bool = False,
+                          panel: DataFrame | None = None, snp_info: DataFrame | None = None) -> DataFrame:
+    """Published studies to shrinkage weights in cohort-id (snp) and rsid form, no scoring.
+
+    With ``weights_table`` only pairs missing from it are fitted and the whole table is returned.
+    """
+    return _fit_missing(spark, data_dir, published_standardized(spark, data_dir), settings, weights_table, chroms,
+                        force, panel, snp_info)
 
 
 def score_published_studies(spark: SparkSession, data_dir: str,
                             settings: SamplerSettings = SamplerSettings()) -> DataFrame:
     """End to end: raw published lines to weights and a score per sample, study and variant set."""
-    t = Tables(spark, data_dir)
-    weights = fit_published_weights(spark, data_dir, settings)
+    info = _snp_info(spark, data_dir)
+    weights = fit_published_weights(spark, data_dir, settings, snp_info=info)
     used = weights.select("study", F.col("snp").alias("variant_id"), "a1", "weight")
-    return cohort_scores(t, used)
+    return cohort_scores(Tables(spark, data_dir), used, info.select("variant_id", "a1_freq"))

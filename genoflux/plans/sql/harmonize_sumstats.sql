@@ -37,6 +37,7 @@ bound AS (
            CASE WHEN effect_idx > 0 THEN fields[effect_idx] END AS effect,
            CASE WHEN pval_idx > 0 THEN fields[pval_idx] END AS pval,
            len(fields) < header_fields AS short,
+           len(fields) < greatest(variant_idx, chrom_idx, pos_idx, effect_allele_idx, other_allele_idx, effect_idx, pval_idx) AS truncated,
            coalesce(chrom_idx > 0 AND pos_idx > 0, false) AS located
     FROM split),
 num AS (
@@ -145,7 +146,7 @@ tagged AS (
            CASE WHEN effect_status = 'effect_missing' THEN 'effect_missing'
                 WHEN route = 'rsid' AND m_pos IS NULL THEN 'rsid_missing'
                 WHEN effect_status = 'or_problems' THEN 'or_problems'
-                WHEN route = 'format' OR short THEN 'format'
+                WHEN route = 'format' OR truncated THEN 'format'
                 WHEN p_pos IS NULL OR NOT EXISTS (SELECT 1 FROM panel_pos q WHERE q.chrom = p.p_chrom AND q.pos = p.p_pos) THEN 'missing_position'
                 WHEN NOT EXISTS (SELECT 1 FROM panel_keys k WHERE k.chrom = p.p_chrom AND k.pos = p.p_pos AND k.k_lo = p.r_lo AND k.k_hi = p.r_hi) THEN 'wrong_alleles'
            END AS reason

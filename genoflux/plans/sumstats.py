@@ -82,7 +82,8 @@ def sumstat_reject_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def harmonization_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return hz.harmonization_report(tagged_lines(spark, data_dir), Tables(spark, data_dir).cohort_variants)
+    t = Tables(spark, data_dir)
+    return hz.harmonization_report(tagged_lines(spark, data_dir), t.cohort_variants, t.sumstat_lines)
 
 
 def harmonized_model_input(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,6 +106,7 @@ def write_harmonized(spark: SparkSession, data_dir: str, out_dir: str | None = N
                               header=True)
     files.write_tsv_per_study(hz.reject_quarantine(tagged).drop("line_id"), f"{out}/rejects",
                               [F.col("line_no").asc()], header=True)
-    report = hz.harmonization_report(tagged, Tables(spark, data_dir).cohort_variants)
+    t = Tables(spark, data_dir)
+    report = hz.harmonization_report(tagged, t.cohort_variants, t.sumstat_lines)
     report.write.mode("overwrite").parquet(f"{out}/report")
     return spark.read.parquet(f"{out}/report")

@@ -16,7 +16,6 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.ui.enabled": "false",
 }
 
@@ -70,6 +69,8 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     spark = df.sparkSession
     shared = shared_checkpoint_dir(spark)
+    if not shared and not spark.sparkContext.master.startswith("local"):
+        raise ValueError("name a folder that all executors share in spark.checkpoint.dir")
     root = shared.rstrip("/") + "/genoflux-stages" if shared else output_dir(spark) + "/stages"
     path = f"{root}/{uuid.uuid4().hex}"
     df.write.parquet(path)

@@ -21,7 +21,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from genoflux.functions.ids import parse_cohort_id
-from genoflux.operators.common import bounded_broadcast
 
 SAMPLES_PER_BLOCK = 1024
 
@@ -46,24 +45,29 @@ def unpack_codes(codes, n_samples: int) -> np.ndarray:
 
 
 def sample_blocks(cohort_samples: DataFrame) -> DataFrame:
-    """Per sample block, the offsets and ids of its cohort samples in offset order.
+    """Per sample block, how many cohort samples it has and where they lie.
 
-    Columns: sample_block int, offsets array<int>, sample_ids array<string>. At most 1024
-    entries per row and one row per 1024 samples, so it is small enough to broadcast.
+    Columns: sample_block int, n_samples int, offsets array<int>. ``offsets`` is null where the
+    samples fill the block from its start, as they do in almost all blocks, so a row is a few
+    bytes.
     """
     samples = cohort_samples.select(
-        "sample_id",
         F.floor(F.col("sample_index") / SAMPLES_PER_BLOCK).cast("int").alias("sample_block"),
         F.pmod(F.col("sample_index"), F.lit(SAMPLES_PER_BLOCK)).cast("int").alias("offset"))
-    ordered = F.array_sort(F.collect_list(F.struct("offset", "sample_id")))
-    return (samples.groupBy("sample_block").agg(ordered.alias("_s"))
-            .select("sample_block", F.col("_s.offset").alias("offsets"),
-                    F.col("_s.sample_id").alias("sample_ids")))
+    found = samples.groupBy("sample_block").agg(F.array_sort(F.collect_set("offset")).alias("_o"))
+    n = F.size("_o")
+    return found.select("sample_block", n.alias("n_samples"), F.when(F.element_at("_o", -1) != n - 1, F.col("_o")).alias("offsets"))
+
+
+def real_offsets(rows) -> np.ndarray:
+    """The offsets of the cohort samples in the block that ``rows`` (a pandas frame) belong to."""
+    offsets = rows["offsets"].iloc[0]
+    return np.arange(int(rows["n_samples"].iloc[0])) if offsets is None else np.asarray(offsets, dtype=np.int64)
 
 
 def with_sample_offsets(genotype_packed: DataFrame, cohort_samples: DataFrame) -> DataFrame:
-    """Genotype rows with the offsets and ids of the real samples of their block."""
-    blocks = bounded_broadcast(sample_blocks(cohort_samples))
+    """Genotype rows with the number and offsets of the real samples of their block."""
+    blocks = sample_blocks(cohort_samples)
     return genotype_packed.join(blocks, "sample_block")
 
 
@@ -83,9 +87,9 @@ def decode_genotypes(genotype_packed: DataFrame, cohort_variants: DataFrame,
     """
     # One narrow row per panel variant, shipped to the genotype scan when small enough so
     # the packed rows are expanded where they are read.
-    oriented = genotype_packed.join(bounded_broadcast(variant_orientation(cohort_variants)), "variant_id")
+    oriented = genotype_packed.join(variant_orientation(cohort_variants), "variant_id")
     k = F.col("_k")
-    byte = F.conv(F.substr(F.hex(F.col("codes")), F.floor(k / 4) * 2 + 1, F.lit(2)), 16, 10).cast("int")
+    byte = F.conv(F.hex(F.substring("codes", F.floor(k / 4).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
     code = F.call_function("shiftright", byte, F.pmod(k, F.lit(4)) * 2).bitwiseAND(F.lit(3))
     copies = F.when(code == 0, F.lit(2.0)).when(code == 2, F.lit(1.0)).when(code == 3, F.lit(0.0))
     cells = oriented.select(
@@ -95,6 +99,6 @@ def decode_genotypes(genotype_packed: DataFrame, cohort_variants: DataFrame,
         "variant_id", "a1_is_alt",
         (F.col("sample_block").cast("bigint") * SAMPLES_PER_BLOCK + k).alias("sample_index"),
         copies.alias("a1_copies"))
-    samples = bounded_broadcast(cohort_samples.select("sample_id", "sample_index"))
+    samples = cohort_samples.select("sample_id", "sample_index")
     dosage = F.when(F.col("a1_is_alt"), F.col("a1_copies")).otherwise(2.0 - F.col("a1_copies"))
     return cells.join(samples, "sample_index").select("variant_id", "sample_id", dosage.alias("dosage"))

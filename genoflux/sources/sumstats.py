@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from genoflux.operators.common import bounded_broadcast
 
 ROLES = ("variant", "chrom", "pos", "effect_allele", "other_allele", "effect", "pval")
 REQUIRED_ROLES = ("variant", "effect_allele", "other_allele", "effect", "pval")
@@ -72,8 +71,8 @@ def split_sumstat_lines(lines: DataFrame, manifest: DataFrame) -> DataFrame:
     Columns: line_id, filename, line_no, fields, n_fields, header_fields.
     Lines of files absent from the manifest give no row.
     """
-    studies = bounded_broadcast(published_studies(manifest).select(
-        F.col("study").alias("filename"), "delim", "header_fields"))
+    studies = published_studies(manifest).select(
+        F.col("study").alias("filename"), "delim", "header_fields")
     fields = split_on(F.col("line"), F.col("delim"))
     return (lines.join(studies, "filename")
             .select("line_id", "filename", "line_no", fields.alias("fields"), "header_fields")
@@ -122,6 +121,7 @@ def bind_roles(lines: DataFrame, manifest: DataFrame, check: bool = True, last_n
     read. located (both chrom and pos roles are named and found in the header, so lines are
     placed by those columns rather than by the digits of their id), effect_type (lower
     case) and build.
+    ``truncated`` marks lines that lack a column some role needs.
     chrom and pos stay null unless both roles are named; ``short`` marks lines with fewer
     fields than the header, whose missing roles are null.
     """
@@ -131,7 +131,7 @@ def bind_roles(lines: DataFrame, manifest: DataFrame, check: bool = True, last_n
         require_study_columns(manifest)
     studies = published_studies(manifest)
     keep = ["study", "delim", "header_fields", "effect_type", "build"] + [f"{r}_idx" for r in ROLES]
-    studies = bounded_broadcast(studies.select(*keep))
+    studies = studies.select(*keep)
     fields = split_on(F.col("line"), F.col("delim"))
     parsed = (lines.join(studies, lines["filename"] == studies["study"])
               .select("line_id", "line_no", "study", "effect_type", "build", "header_fields",
@@ -153,6 +153,7 @@ def bind_roles(lines: DataFrame, manifest: DataFrame, check: bool = True, last_n
         role("effect").alias("effect"),
         role("pval").alias("pval"),
         (F.size("fields") < F.col("header_fields")).alias("short"),
+        (F.greatest(F.lit(0), *[F.col(f"{r}_idx") for r in ROLES]) > F.size("fields")).alias("truncated"),
         located.alias("located"),
         "effect_type", "build",
     )
@@ -175,7 +176,7 @@ def trial_study_lines(lines: DataFrame, manifest: DataFrame, n: int = 30) -> Dat
     so only ``n`` lines per study and partition move, however large a study is; only the
     kept lines are split.
     """
-    studies = bounded_broadcast(published_studies(manifest).select(F.col("study").alias("filename"), "delim"))
+    studies = published_studies(manifest).select(F.col("study").alias("filename"), "delim")
     rank = F.row_number().over(Window.partitionBy("filename").orderBy("line_no", "line_id"))
     first = (lines.join(studies, "filename").select("line_id", "filename", "line_no", "line", "delim")
              .withColumn("_rank", rank).filter(F.col("_rank") <= n))

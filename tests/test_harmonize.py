@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from genoflux.operators.harmonize import normalize_effects, route_variants
 from genoflux.plans import sumstats
 
@@ -80,3 +82,21 @@ def test_last_n_studies_in_manifest_order(spark, sf001):
     studies = {r.study for r in bind_roles(lines, manifest, last_n=10).select("study").distinct().collect()}
     published_tail = [r.filename for r in last_studies(manifest, 10).collect()]
     assert studies <= set(published_tail)
+
+
+def test_lines_without_an_unused_last_column_are_kept_and_lost_lines_show(spark, sf001):
+    from genoflux.operators import harmonize as hz
+    from genoflux.sources.tables import Tables
+    t = Tables(spark, sf001)
+    roles = ("variant", "chrom", "pos", "effect_allele", "other_allele", "effect", "pval")
+    manifest = t.study_manifest.filter("origin = 'published'").withColumn("header_line", F.concat("header_line", F.lit("\tnote")))
+    tabbed = [r for r in manifest.collect() if r.header_line.count("\t") > 1]
+    names = [r.filename for r in tabbed]
+    assert names and all(r[role] != "note" for r in tabbed for role in roles)
+    lines = t.sumstat_lines.filter(F.col("filename").isin(names))
+    # The header now names a column more than any line has.
+    longer = hz.tag_lines(lines, manifest.filter(F.col("filename").isin(names)), t.dbsnp_sites, t.cohort_variants, t.chain_lines)
+    before = hz.tag_lines(lines, t.study_manifest, t.dbsnp_sites, t.cohort_variants, t.chain_lines)
+    assert longer.filter("reason is null").count() == before.filter("reason is null").count() > 0
+    report = hz.harmonization_report(before.filter("line_no > 3"), t.cohort_variants, lines)
+    assert report.filter("balanced").count() == 0

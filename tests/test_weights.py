@@ -123,3 +123,23 @@ def test_ordered_rank_matches_a_local_sort_for_random_tables(spark):
         assert {r.id: r.rank for r in got} == want
 
     check()
+
+
+def test_a_newer_fit_of_another_writer_is_seen(spark, out_dir):
+    rows = [("S", "1", f"chr1_{i}_A_G", i, "A", "G", 1.0, dt.datetime(2026, 3, i)) for i in (1, 2)]
+    schema = "study string, chrom string, snp string, pos bigint, a1 string, a2 string, weight double, fitted_at timestamp"
+    for i, row in enumerate(rows):
+        spark.createDataFrame([row], schema).write.mode("append").parquet(f"{out_dir}/fits")
+        assert [r.pos for r in latest_fits(spark.read.parquet(f"{out_dir}/fits")).collect()] == [i + 1]
+
+
+def test_a_second_release_holds_current_studies_only(spark, out_dir):
+    from genoflux.streaming.weight_store import write_release
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        for study in ("S", "T"):
+            rows = spark.createDataFrame([(study, "1", "chr1_1_A_G", 1, "A", "G", 1.0)],
+                                         "study string, chrom string, snp string, pos bigint, a1 string, a2 string, weight double")
+            assert [r.study for r in write_release(rows, f"{out_dir}/release").collect()] == [study]
+    finally:
+        spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
