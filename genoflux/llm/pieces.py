@@ -1,9 +1,10 @@
 """Tokenising texts piece by piece, remembering the ids of pieces already seen.
 
-A byte-level BPE tokenizer never merges across the matches of its split pattern, and such a
-match never runs from a visible character into a following space. Texts can therefore be cut
-at every lone space between visible characters, and equal pieces have equal ids. Natural text
-repeats its pieces, so each task asks the tokenizer library for new pieces only.
+A byte-level BPE tokenizer never merges across the matches of its split pattern. Such a match
+never runs from a visible character into white space, from a letter into a full stop, or from
+a line end into a visible character. Texts can therefore be cut at these places, and equal
+pieces have equal ids. Natural text repeats its pieces, so each task asks the tokenizer library
+for new pieces only.
 """
 
 from __future__ import annotations
@@ -18,7 +19,8 @@ REMEMBERED_PIECES = 300_000
 
 
 def piece_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Where pieces start: at each non-empty row and at each lone space between visible characters.
+    """Where pieces start: at each non-empty row, at a lone space between visible characters,
+    after a lone line end between them, and at a punctuation mark after a letter or digit.
 
     Characters that could be white space outside ASCII (lead bytes C2 and E0 upwards) never
     count as visible, so a run of white space always stays within one piece.
@@ -29,7 +31,16 @@ def piece_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         two_byte = (data >= 0xC3) & (data <= 0xDF)
         visible_end = graphic.copy()
         visible_end[1:] |= two_byte[:-1]
-        cut[1:-1] = (data[1:-1] == 32) & visible_end[:-2] & (graphic | two_byte)[2:]
+        visible_start = graphic | two_byte
+        cut[1:-1] = (data[1:-1] == 32) & visible_end[:-2] & visible_start[2:]
+        cut[2:] |= (data[1:-1] == 10) & visible_end[:-2] & visible_start[2:]
+        table = np.zeros((2, 256), bool)
+        table[0, list(b".,;:!?")] = True
+        table[1, list(b"0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz")] = True
+        alphanumeric = table[1][data]
+        # Two-byte characters with lead C3 are letters, but for the signs C3 97 and C3 B7.
+        alphanumeric[1:] |= (data[:-1] == 0xC3) & (data[1:] != 0x97) & (data[1:] != 0xB7)
+        cut[1:] |= table[0][data[1:]] & alphanumeric[:-1]
         last = offsets[1:] - 1
         cut[last[last >= 0]] = False
     filled = np.flatnonzero(np.diff(offsets))

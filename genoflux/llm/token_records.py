@@ -22,7 +22,7 @@ import os
 import struct
 import uuid
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +30,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from genoflux.llm.pieces import PieceEncoder
 from genoflux.llm.text_arrays import SLICE_BYTES, binary_array, text_bytes
@@ -85,12 +85,40 @@ def write_token_records(docs: DataFrame, tokenizer: str, out_dir: str, end_id: i
     return spark.read.parquet(f"{out_dir.rstrip('/')}/index")
 
 
+def piece_encoder(library: Tokenizer) -> Callable[[list[bytes]], list]:
+    """A function that gives the ids of each piece.
+
+    With a byte-level tokenizer a word of letters, with or without a leading space, is one match
+    of the split pattern, so the merges are asked directly; that saves the library's tracking
+    of offsets. Everything else takes the library's whole path.
+    """
+    plain = (isinstance(library.pre_tokenizer, pre_tokenizers.ByteLevel) and not library.pre_tokenizer.add_prefix_space
+             and library.normalizer is None)
+    # Byte-level vocabularies write printable bytes as themselves and others as characters from 256 on.
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    letters = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in printable)}
+
+    def encode(pieces: list[bytes]) -> list:
+        found, rest = [None] * len(pieces), []
+        for i, piece in enumerate(pieces):
+            text = piece.decode()
+            if plain and len(piece) < 100 and (text[1:] if text[0] == " " else text).isalpha():
+                found[i] = [token.id for token in library.model.tokenize(piece.decode("latin-1").translate(letters))]
+            else:
+                rest.append((i, text))
+        for (i, _), encoding in zip(rest, library.encode_batch_fast([text for _, text in rest], add_special_tokens=False)):
+            found[i] = encoding.ids
+        return found
+
+    return encode
+
+
 def _writer(tokenizer: str, out_dir: str, end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         library = Tokenizer.from_str(tokenizer)
         width = 2 if max(library.get_vocab_size(), end_id + 1) <= 1 << 16 else 4
-        encoder = PieceEncoder(lambda pieces: [e.ids for e in library.encode_batch_fast([p.decode() for p in pieces], add_special_tokens=False)])
+        encoder = PieceEncoder(piece_encoder(library))
         path, out, at, before = f"{out_dir}/{uuid.uuid4().hex}.tokens", None, 0, 0
         for batch in batches:
             data, offsets = text_bytes(batch.column("text"))

@@ -4,14 +4,18 @@ from __future__ import annotations
 
 import hashlib
 import os
+import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from tokenizers import Tokenizer
 
 from genoflux.llm import byte_bpe, token_records
+from genoflux.llm.pieces import PieceEncoder
+from genoflux.llm.text_arrays import text_bytes
 
 TEXTS = [None, "", " ", "a", "one  two\n\n three\t four ", "Don't stop, it's 12 o'clock  ", "é è  x  　 y 東京 ñ ß",
          "x" * 500 + " y", "\n" * 300 + "end", ("word " * 40 + "l'été  is 100% over...\r\n") * 8, "<|endoftext|> is text", " lead", "tail \n"]
@@ -65,6 +69,21 @@ def test_stored_documents_follow_each_other(spark, odd, out_dir):
     assert len(found) == len(texts)
 
 
+def test_pieces_have_the_ids_of_the_whole_text():
+    draw = random.Random(5)
+    parts = ["the", "été", " ", " ", "\n", "\t", ".", ",", "!", "'s", "'", "12", "×", "÷", "\u00a0", "\u2003", "\u3000", "東", "\u0301", "²", "<|endoftext|>", "\x1c", "\r\n"]
+    texts = ["".join(draw.choices(parts, k=draw.randrange(12))) for _ in range(5000)]
+    library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    ranks = byte_bpe._ranks(byte_bpe.read_ranks(byte_bpe.default_ranks_path()))
+    other = tiktoken.Encoding("t", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    data, offsets = text_bytes(pa.array(texts))
+    for encode, whole in ((token_records.piece_encoder(library), lambda t: library.encode(t, add_special_tokens=False).ids),
+                          (lambda pieces: [other.encode_ordinary(p.decode()) for p in pieces], other.encode_ordinary)):
+        ids, bounds = PieceEncoder(encode)(data, offsets)
+        for text, a, b in zip(texts, bounds[:-1], bounds[1:]):
+            assert ids[a:b].tolist() == whole(text), repr(text)
+
+
 def test_damaged_records_are_refused():
     record = token_records.frame(b"payload")
     assert token_records.unframe(record) == b"payload"
