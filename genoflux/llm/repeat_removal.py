@@ -132,6 +132,20 @@ def _prefix_intervals(data: np.ndarray, suffixes: np.ndarray, ends: np.ndarray,
             stack.append((prefix, start))
 
 
+def merged_spans(ids: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The spans of each id, with those that touch or overlap joined."""
+    if not len(ids):
+        return ids, starts.astype(np.int32), ends.astype(np.int32)
+    order = np.lexsort((starts, ids))
+    ids, starts, ends = ids[order], starts[order], ends[order]
+    # Ids lie apart on one line, so one running maximum serves all of them.
+    shift = np.concatenate(([0], np.cumsum(ids[1:] != ids[:-1]))) * (int(ends.max()) + 1)
+    reached = np.maximum.accumulate(ends + shift)
+    first = np.flatnonzero(np.append(True, (starts + shift)[1:] > reached[:-1]))
+    last = np.append(first[1:], len(ids)) - 1
+    return ids[first], starts[first].astype(np.int32), (reached - shift)[last].astype(np.int32)
+
+
 def _repeated_in_contexts(contexts: DataFrame, length: int) -> DataFrame:
     """(id, start, end) of every later occurrence in ``contexts`` (id, first, anchor_hash, bytes)."""
     def compare(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -147,9 +161,7 @@ def _repeated_in_contexts(contexts: DataFrame, length: int) -> DataFrame:
         sizes = np.repeat([s for _, s in found], [len(p) for p, _ in found])
         rows = np.searchsorted(offsets, places, side="right") - 1
         starts = first[rows] + places - offsets[rows]
-        spans = np.unique(np.stack((ids[rows], starts, starts + sizes), axis=1), axis=0)
-        return pa.RecordBatch.from_arrays([pa.array(spans[:, 0]), pa.array(spans[:, 1].astype(np.int32)), pa.array(spans[:, 2].astype(np.int32))],
-                                          ["id", "start", "end"])
+        return pa.RecordBatch.from_arrays([pa.array(x) for x in merged_spans(ids[rows], starts, starts + sizes)], ["id", "start", "end"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
