@@ -3,19 +3,25 @@
 The edges are rewired in alternating rounds: every node links its larger neighbours to its
 smallest neighbour, then every node links its smaller neighbours and itself to the smallest.
 Each round keeps the components and brings the graph closer to one star around the smallest
-node of each component; it ends when a round changes nothing. Only edges are shuffled, never a
+node of each component; it ends when only such stars are left. Only edges are shuffled, never a
 component as a whole, and each round is stored so that a lost executor repeats one round only.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from genoflux.llm.vector_arrays import matrix, meet_groups
 from genoflux.session import cut_lineage
 
+HELD_ROWS = 2048
+COMPARED_ROWS = 512
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """(id, component) of every node of ``edges`` (a, b) that has a neighbour.
@@ -24,13 +30,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges and nulls are allowed; loops and edges with a null link nothing.
     """
     stars = cut_lineage(_pairs(edges.select("a", "b")))
-    before = None
-    while True:
+    while not _only_stars(stars):
         stars = cut_lineage(_small_star(_large_star(stars)))
-        now = stars.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == before:
-            break
-        before = now
     return stars.select(F.col("a").alias("id"), F.col("b").alias("component")).unionByName(
         stars.select(F.col("b").alias("id"), F.col("b").alias("component")).distinct())
 
@@ -40,6 +41,12 @@ def _pairs(edges: DataFrame) -> DataFrame:
     return edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b").distinct()
 
 
+def _only_stars(stars: DataFrame) -> bool:
+    """Whether every node either has one smaller neighbour or is one, never both."""
+    ends = stars.select(F.expr("inline(array(named_struct('node', a, 'up', 1, 'down', 0), named_struct('node', b, 'up', 0, 'down', 1)))"))
+    return ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down")).where("up + down > 1").isEmpty()
+
+
 def _linked_to_smallest(neighbours: DataFrame) -> DataFrame:
     """Edges (node, neighbour) with the smallest of each node and its neighbours as ``low``."""
     lowest = neighbours.groupBy("node").agg(F.min("neighbour").alias("low")).select("node", F.least("node", "low").alias("low"))
@@ -57,35 +64,64 @@ def _small_star(stars: DataFrame) -> DataFrame:
 
 
 def shared_keys(keys: DataFrame) -> DataFrame:
-    """(key, id, low): the ids of every key that at least two of them have, and the smallest.
+    """(key, id, n): the ids of every key that at least two of them have, and the key's rows.
 
     Keys that one id has alone, usually almost all, are dropped by counting before rows meet.
     """
-    shared = keys.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high").drop("high")
-    return keys.join(shared, "key").select("key", "id", "low")
+    shared = keys.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high"), F.count(F.lit(1)).alias("n"))
+    return keys.join(shared.where("low < high").select("key", "n"), "key").select("key", "id", "n")
 
 
-def linked_components(members: DataFrame, verify: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def close_pairs(members: DataFrame, allowed: Callable[[np.ndarray, np.ndarray], np.ndarray], nearest: bool) -> DataFrame:
+    """The distinct pairs (a, b) of ids that share a key, differ in ``part`` and have close sketches.
+
+    ``members`` has (key, id, n, part, size, sketch). ``allowed`` gives the most bits in which two
+    sketches may differ, from both sizes. With ``nearest``, each id is paired only with the
+    closest smaller id of its key (of each ``HELD_ROWS`` ids, in large keys). Sketches are
+    compared inside the tasks, which hold a bounded part of a key while its other rows pass by.
+    """
+    split = F.ceil(F.col("n") / HELD_ROWS).cast("int")
+    columns = ["id", "part", "size", "sketch"]
+    held = members.select("key", F.pmod(F.xxhash64("id"), split).cast("int").alias("share"), F.lit(0).alias("side"), *columns)
+    others = members.select("key", F.explode(F.sequence(F.lit(0), split - 1)).alias("share"), F.lit(1).alias("side"), *columns)
+
+    def work(rows: pa.RecordBatch, stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids, parts, sizes = (rows.column(c).to_numpy() for c in columns[:3])
+        sketches = matrix(rows.column("sketch")).view(np.uint64)
+        for whole in stream:
+            for start in range(0, whole.num_rows, COMPARED_ROWS):
+                batch = whole.slice(start, COMPARED_ROWS)
+                other_ids, other_parts, other_sizes = (batch.column(c).to_numpy() for c in columns[:3])
+                apart = np.zeros((batch.num_rows, len(ids)), np.int32)
+                for lane, own in zip(matrix(batch.column("sketch")).view(np.uint64).T, sketches.T):
+                    apart += np.bitwise_count(lane[:, None] ^ own)
+                close = (apart <= allowed(other_sizes[:, None], sizes)) & (ids < other_ids[:, None]) & (parts != other_parts[:, None])
+                if nearest:
+                    b = np.flatnonzero(close.any(axis=1))
+                    a = np.where(close[b], apart[b], np.iinfo(np.int32).max).argmin(axis=1)
+                else:
+                    b, a = np.nonzero(close)
+                if len(a):
+                    yield pa.RecordBatch.from_arrays([pa.array(ids[a]), pa.array(other_ids[b])], ["a", "b"])
+
+    return meet_groups(held.unionByName(others), ["key", "share"], work, "a long, b long").distinct()
+
+
+def linked_components(members: DataFrame, sketches: DataFrame, allowed: Callable[[np.ndarray, np.ndarray], np.ndarray],
+                      verify: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """(id, component) over the links that ``verify`` finds among ids that share a key.
 
-    ``members`` comes from ``shared_keys``; ``verify`` keeps the pairs (a, b) that are linked.
-    No key's rows are expanded into all their pairs: ids are first tried with the smallest of
-    their key. Then only ids of a key that are still in different components are paired, so no
-    link between components is missed.
+    ``members`` comes from ``shared_keys``, ``sketches`` has (id, size, sketch), and two ids can
+    only be linked if their sketches differ in no more bits than ``allowed``. ``verify`` keeps the
+    pairs (a, b) that are linked. Ids are first tried with the closest smaller one of each key, so
+    a group of copies gives about one pair each. Then only ids that are still in different
+    components are paired, so no link between components is missed.
     """
-    tried = cut_lineage(members.where("id != low").select(F.col("low").alias("a"), F.col("id").alias("b")).distinct())
+    members = cut_lineage(members.join(sketches, "id"))
+    tried = cut_lineage(close_pairs(members.withColumn("part", F.col("id")), allowed, nearest=True))
     links = cut_lineage(verify(tried))
-    rest = _unsettled_pairs(members, connected_components(links)).join(tried, ["a", "b"], "left_anti")
-    return connected_components(links.unionByName(verify(rest)))
-
-
-def _unsettled_pairs(members: DataFrame, components: DataFrame) -> DataFrame:
-    """The distinct pairs of ids that share a key but not a component."""
-    placed = members.join(components, "id", "left").select("key", "id", F.coalesce("component", "id").alias("part"))
-    mixed = placed.groupBy("key").agg(F.min("part").alias("x"), F.max("part").alias("y")).where("x < y").select("key")
-    placed = cut_lineage(placed.join(mixed, "key"))
-    parts = placed.select("key", "part").distinct()
-    meeting = parts.withColumnRenamed("part", "part_a").join(parts.withColumnRenamed("part", "part_b"), "key").where("part_a < part_b")
-    return cut_lineage(meeting.join(placed.selectExpr("key", "part as part_a", "id as a"), ["key", "part_a"])
-                       .join(placed.selectExpr("key", "part as part_b", "id as b"), ["key", "part_b"])
-                       .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+    components = connected_components(links)
+    placed = members.join(components, "id", "left").withColumn("part", F.coalesce("component", "id")).drop("component")
+    rest = cut_lineage(close_pairs(placed, allowed, nearest=False).join(tried, ["a", "b"], "left_anti"))
+    more = cut_lineage(verify(rest))
+    return components if more.isEmpty() else connected_components(links.unionByName(more))

@@ -8,10 +8,10 @@ has an equal block in every text it links with, and an equi-join on blocks misse
 Sizes fall into bands, each with its own number of blocks; a text near the upper end of a band
 is sketched for the next band too, as its partners may lie there.
 
-Groups of copies are never expanded into pairs. Texts with equal sets are one node. Within a
-block, nodes are first compared with the smallest one, and the links found are joined to
-components. Only nodes of a block that are still in different components are compared with
-each other, so no link between components is missed.
+Groups of copies are never expanded into pairs. Texts with equal sets are one node. Nodes that
+share a block compare one more sketch, of one length for all, by the same bound. Each is first
+verified with the closest other one, and the links found are joined to components. Then only
+close nodes in different components are verified, so no link between components is missed.
 """
 
 from __future__ import annotations
@@ -30,6 +30,7 @@ from genoflux.session import cut_lineage
 
 BAND_GROWTH = 1.5
 BLOCK_BITS = 64
+SKETCH_BITS = 1024  # of the sketch compared between texts that share a block
 
 
 def shingle_sets(column: pa.Array, words: int) -> list[np.ndarray]:
@@ -68,36 +69,37 @@ def size_bands(size: int, percent: int) -> list[tuple[int, int]]:
     return [(band + i, 2 * top * (100 - percent) // (100 + percent) + 1) for i, top in enumerate(largest)]
 
 
+def parity_sketch(shingles: np.ndarray, bits: int) -> np.ndarray:
+    """The sketch in 64-bit words; each shingle flips one bit."""
+    flips = np.bincount((shingles % np.uint64(bits)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(flips.astype(np.uint8)).view(np.uint64)
+
+
 def block_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
     """One key per block of each of the set's parity sketches; equal keys mean equal blocks."""
     keys = []
     for band, blocks in size_bands(len(shingles), percent) if len(shingles) else []:
-        bits = np.bincount((shingles % np.uint64(blocks * BLOCK_BITS)).astype(np.int64), minlength=blocks * BLOCK_BITS) & 1
-        values = np.packbits(bits.astype(np.uint8)).view(np.uint64)
+        values = parity_sketch(shingles, blocks * BLOCK_BITS)
         keys.append(mix64(mix64(values) + np.arange(blocks, dtype=np.uint64) * np.uint64(1 << 20) + np.uint64(band)))
     return np.concatenate(keys) if keys else np.zeros(0, np.uint64)
 
 
 def sketch_texts(docs: DataFrame, percent: int, words: int) -> DataFrame:
-    """(id, size, set_hash, keys) of each text of ``docs`` (id, text)."""
+    """(id, size, set_hash, sketch, keys) of each text of ``docs`` (id, text)."""
     def work(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         sets = shingle_sets(batch.column("text"), words)
         keys = [block_keys(s, percent) for s in sets]
         # Two independent sums identify a set: together they have 128 bits.
         sums = [(int(s.sum(dtype=np.uint64)), int(mix64(s).sum(dtype=np.uint64))) for s in sets]
+        sketches = np.concatenate([parity_sketch(mix64(s), SKETCH_BITS) for s in sets])
         yield pa.RecordBatch.from_arrays([
             batch.column("id"), pa.array([len(s) for s in sets], pa.int64()),
             pa.array([b"%016x%016x" % pair for pair in sums], pa.binary()),
+            pa.ListArray.from_arrays(np.arange(len(sets) + 1, dtype=np.int32) * (SKETCH_BITS // 64), as_signed(sketches)),
             pa.ListArray.from_arrays(np.cumsum([0, *map(len, keys)]).astype(np.int32), as_signed(np.concatenate([*keys, np.zeros(0, np.uint64)])))],
-            ["id", "size", "set_hash", "keys"])
-
-    return map_slices(docs, work, "id long, size long, set_hash binary, keys array<long>")
+            ["id", "size", "set_hash", "sketch", "keys"])
 
-
-def block_members(sketches: DataFrame) -> DataFrame:
-    """(key, id, low): the nodes of every block shared by at least two; a node is the smallest id of a set."""
-    nodes = sketches.where("size > 0").groupBy("set_hash").agg(F.min("id").alias("id"))
-    return shared_keys(sketches.join(nodes, ["set_hash", "id"]).select("id", F.explode("keys").alias("key")).distinct())
+    return map_slices(docs, work, "id long, size long, set_hash binary, sketch array<long>, keys array<long>")
 
 
 def verified_links(pairs: DataFrame, texts: DataFrame, percent: int, words: int) -> DataFrame:
@@ -124,11 +126,18 @@ def similar_groups(docs: DataFrame, percent: int = 80, words: int = 5, id_col: s
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     sketches = cut_lineage(sketch_texts(texts, percent, words))
-    members = cut_lineage(block_members(sketches))
+    # Equal sets have equal sketches and keys; the smallest id stands for them.
+    nodes = cut_lineage(sketches.where("size > 0").groupBy("set_hash").agg(
+        F.min("id").alias("node"), *[F.first(c).alias(c) for c in ("size", "sketch", "keys")]))
+    members = cut_lineage(shared_keys(nodes.select(F.col("node").alias("id"), F.explode("keys").alias("key"))))
     # Only texts that share a block are compared, so only those are kept at hand.
     needed = cut_lineage(texts.join(members.select("id").distinct(), "id", "left_semi"))
-    components = linked_components(members, lambda pairs: verified_links(pairs, needed, percent, words))
-    nodes = sketches.where("size > 0").groupBy("set_hash").agg(F.min("id").alias("node"))
+
+    def allowed(size_a: np.ndarray, size_b: np.ndarray) -> np.ndarray:
+        return (size_a + size_b) * (100 - percent) // (100 + percent)
+
+    components = linked_components(members, nodes.select(F.col("node").alias("id"), "size", "sketch"), allowed,
+                                   lambda pairs: verified_links(pairs, needed, percent, words))
     placed = nodes.join(components, nodes["node"] == components["id"], "left").select(
         "set_hash", F.coalesce("component", "node").alias("component"))
     kept = sketches.select("id", "size", F.when(F.col("size") > 0, F.col("set_hash")).alias("set_hash"))

@@ -60,4 +60,19 @@ def meet_groups(rows: DataFrame, keys: list[str], work: Callable[[pa.RecordBatch
                 pass
 
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(partitions, *keys).sortWithinPartitions(*keys, "side").mapInArrow(run, schema)
+    return rows.repartition(partitions, *keys).sortWithinPartitions(*keys, "side").mapInArrow(lambda batches: gathered(run(batches)), schema)
+
+
+def gathered(batches: Iterator[pa.RecordBatch], rows: int = 10_000) -> Iterator[pa.RecordBatch]:
+    """The same rows in fewer batches, as each one sent costs as much as many rows."""
+    held: list[pa.RecordBatch] = []
+    n = 0
+    for batch in batches:
+        if batch.num_rows:
+            held.append(batch)
+            n += batch.num_rows
+        if n >= rows:
+            yield pa.Table.from_batches(held).combine_chunks().to_batches()[0]
+            held, n = [], 0
+    if held:
+        yield pa.Table.from_batches(held).combine_chunks().to_batches()[0]
