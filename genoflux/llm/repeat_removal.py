@@ -12,6 +12,10 @@ but the first is repeated. What is left are the different contexts of one anchor
 of passages. Their suffixes are sorted, and a scan over the common prefixes of neighbours with
 a stack yields the tree of prefix intervals. An interval whose occurrences differ in the byte
 before them is a maximal repeat; each gives all its occurrences, and all but the first go.
+
+A phrase that very many texts have in different surroundings gives its anchor more contexts than
+one task should hold. Their strings are grouped by hash instead, which spreads them over tasks
+and removes the same bytes.
 """
 
 from __future__ import annotations
@@ -30,6 +34,7 @@ from genoflux.session import cut_lineage
 LENGTH = 100
 ANCHOR_BYTES = 24
 GROUP_ROWS = 2000  # contexts compared at a time, more where one group has more
+HELD_CONTEXTS = 2000  # of one anchor; the strings of more contexts are spread over tasks
 
 
 def _smallest_ahead(hashes: np.ndarray, window: int) -> np.ndarray:
@@ -186,6 +191,25 @@ def _repeated_in_contexts(contexts: DataFrame, length: int) -> DataFrame:
     return contexts.repartition(partitions, "anchor_hash").sortWithinPartitions("anchor_hash").mapInArrow(run, "id long, start int, end int")
 
 
+def _repeated_in_strings(contexts: DataFrame, length: int) -> DataFrame:
+    """What ``_repeated_in_contexts`` finds, from the hashes of all strings of ``length`` bytes."""
+    def work(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        data, offsets = text_bytes(batch.column("bytes"))
+        row = np.repeat(np.arange(batch.num_rows), np.diff(offsets))
+        places = np.flatnonzero(np.arange(len(data)) + length <= offsets[row + 1])
+        row = row[places]
+        starts = batch.column("first").to_numpy()[row] + places - offsets[row]
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("anchor_hash").take(pa.array(row)), pa.array(as_signed(span_hashes(data, places, places + length, byte_codes()))),
+             batch.column("id").take(pa.array(row)), pa.array(starts.astype(np.int32))], ["anchor_hash", "string_hash", "id", "start"])
+
+    strings = cut_lineage(map_slices(contexts, work, "anchor_hash long, string_hash long, id long, start int", "bytes"))
+    keys = ["anchor_hash", "string_hash"]
+    shared = strings.groupBy(*keys).agg(F.min(F.struct("id", "start")).alias("earliest"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    later = strings.join(shared, keys).where(F.struct("id", "start") != F.col("earliest"))
+    return later.select("id", "start", (F.col("start") + length).cast("int").alias("end"))
+
+
 def repeated_spans(texts: DataFrame, length: int = LENGTH, anchor_bytes: int = ANCHOR_BYTES) -> DataFrame:
     """(id, start, end) of the repeated bytes of each text (id, text); spans may overlap."""
     contexts = find_contexts(texts, length, anchor_bytes)
@@ -195,10 +219,16 @@ def repeated_spans(texts: DataFrame, length: int = LENGTH, anchor_bytes: int = A
                          .withColumn("mixed", F.min("context_hash").over(together) != F.max("context_hash").over(together))
                          .where("copy or mixed").select("id", "first", "last", "copy", F.when(~F.col("copy"), F.col("anchor_hash")).alias("anchor_hash")))
     whole = shared.where("copy").select("id", F.col("first").alias("start"), (F.col("last") + length).cast("int").alias("end"))
-    edges = shared.where("not copy").groupBy("id").agg(F.collect_list(F.struct("first", "last", "anchor_hash")).alias("edges"))
-    compared = texts.join(edges, "id").select("id", F.col("text").cast("binary").alias("text"), F.explode("edges").alias("edge")).select(
-        "id", "edge.first", "edge.anchor_hash", F.substring("text", F.col("edge.first") + 1, F.col("edge.last") - F.col("edge.first") + length).alias("bytes"))
-    return whole.unionByName(_repeated_in_contexts(compared, length))
+    single = shared.where("not copy")
+    crowded = F.broadcast(single.groupBy("anchor_hash").count().where(F.col("count") > HELD_CONTEXTS).select("anchor_hash"))
+
+    def with_bytes(contexts: DataFrame) -> DataFrame:
+        edges = contexts.groupBy("id").agg(F.collect_list(F.struct("first", "last", "anchor_hash")).alias("edges"))
+        return texts.join(edges, "id").select("id", F.col("text").cast("binary").alias("text"), F.explode("edges").alias("edge")).select(
+            "id", "edge.first", "edge.anchor_hash", F.substring("text", F.col("edge.first") + 1, F.col("edge.last") - F.col("edge.first") + length).alias("bytes"))
+
+    compared = _repeated_in_contexts(with_bytes(single.join(crowded, "anchor_hash", "left_anti")), length)
+    return whole.unionByName(compared).unionByName(_repeated_in_strings(with_bytes(single.join(crowded, "anchor_hash", "left_semi")), length))
 
 
 def remove_repeats(docs: DataFrame, length: int = LENGTH, anchor_bytes: int = ANCHOR_BYTES, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

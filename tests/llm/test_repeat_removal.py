@@ -44,3 +44,19 @@ def test_odd_and_empty_tables(spark, odd):
     found = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in repeat_removal.documents_without_repeats(spark, odd).collect()}
     assert found == brute_force({r.doc_id: r.text for r in docs.collect()}, 100)
     assert repeat_removal.remove_repeats(docs.limit(0)).count() == 0
+
+
+def test_phrase_in_very_many_texts_is_compared_in_parts(spark, monkeypatch):
+    draw = random.Random(5)
+    phrase, before = "".join(draw.choices("abcdefgh", k=90)), ["".join(draw.choices("abcdefgh", k=80)) for _ in range(2500)]
+    texts: dict[int, str | None] = {i: draw.choice(before) + phrase + "".join(draw.choices("abcdefgh", k=80)) for i in range(4000)}
+    together, compare = [], repeat_removal._repeated_in_contexts
+
+    def watched(contexts, length):
+        together.extend(r["count"] for r in contexts.groupBy("anchor_hash").count().collect())
+        return compare(contexts, length)
+
+    monkeypatch.setattr(repeat_removal, "_repeated_in_contexts", watched)
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    assert removed(repeat_removal.remove_repeats(docs)) == brute_force(texts, 100)
+    assert max(together, default=0) <= 2000
