@@ -31,13 +31,14 @@ SMALLEST_BLOCK = 8  # the largest power of two that fits three times into the sh
 
 def _stretch(words: np.ndarray, block: int, period: int) -> tuple[int, int]:
     """The longest stretch around ``block`` in which words ``period`` apart are equal."""
-    end, step = block, 64
-    while True:
-        differ = np.flatnonzero(words[end:end + step] != words[end + period:end + period + step])
+    end, step, last = block, 64, len(words) - period
+    while end < last:
+        high = min(end + step, last)
+        differ = np.flatnonzero(words[end:high] != words[end + period:high + period])
         if len(differ):
             end += int(differ[0])
             break
-        end, step = end + step, 2 * step
+        end, step = high, 2 * step
     start, step = block, 64
     while start:
         low = max(0, start - step)

@@ -80,5 +80,10 @@ def test_summary_names_the_strongest_run(spark, texts):
         assert row.collapsed_sha256 == hashlib.sha256(text.encode()).hexdigest()
 
 
+def test_run_up_to_the_last_word_of_the_table(spark):
+    docs = spark.createDataFrame([(1, " ".join(str(i % 700) for i in range(700 * 5 + 3)))], "doc_id long, text string")
+    assert [tuple(r) for r in find_periodic_runs(docs).first().runs] == [(0, 3503, 700)]
+
+
 def test_empty_table(spark):
     assert summarize_runs(find_periodic_runs(spark.createDataFrame([], "doc_id long, text string"))).count() == 0
