@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 TABLE_NAMES = (
     "study_manifest", "sumstat_lines", "dbsnp_sites", "rsid_subset", "cohort_variants",
     "cohort_samples", "genotype_packed", "ld_blocks", "chain_lines", "study_regions",
-    "native_sumstats", "fitted_weights",
+    "native_sumstats", "fitted_weights", "study_files", "plink_files",
 )
 
 
