@@ -1,15 +1,17 @@
 """Linkage-disequilibrium panel from the cohort's packed genotypes.
 
-Variants are assigned to LD blocks by a binned interval join. Correlations are computed
-per block in an Arrow UDF: the block's packed genotype rows (all sample blocks) arrive in
-one group and are decoded one sample block at a time into small dosage matrices whose
-pairwise-complete moment matrices are summed, so memory is O(variants in the block^2)
-whatever the cohort size. Blocks are bounded by the genome's recombination structure, not
-by the data volume. Nothing else leaves the JVM.
+Variants are assigned to LD blocks by a binned interval join. A task gets the packed genotypes
+of one LD block for a part of the samples, decodes one sample block at a time into a small dosage
+matrix and sums pairwise-complete moment matrices. Where a cohort has several parts, their sums
+are added per LD block. Memory is thus bounded by the squared number of variants in a block and
+the samples of a part, whatever the cohort size. Blocks are bounded by the genome's recombination
+structure, not by the data volume.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -19,11 +21,13 @@ from pyspark.sql.window import Window
 from genoflux.functions.alleles import is_single_base
 from genoflux.functions.ids import strip_chr, with_chr
 from genoflux.operators.common import interval_bins
-from genoflux.sources.genotypes import real_offsets, unpack_codes, variant_orientation, with_sample_offsets
+from genoflux.sources.genotypes import SAMPLES_PER_BLOCK, real_offsets, unpack_codes, variant_orientation, with_sample_offsets
 from genoflux.sources.panel import parse_panel_ids
 
 # Width of the genome bins used to find a variant's block.
 BLOCK_BIN_WIDTH = 1 << 20
+# Sample blocks (of 1024 samples) whose genotypes one task holds for an LD block.
+SAMPLE_BLOCKS_PER_PART = 128
 
 
 def distinct_blocks(ld_blocks: DataFrame) -> DataFrame:
@@ -102,20 +106,18 @@ def allele_frequencies(genotype_packed: DataFrame, cohort_variants: DataFrame,
                          n_called.alias("n_called"))
 
 
-def block_moments(pdf: pd.DataFrame) -> tuple[list[str], np.ndarray, np.ndarray]:
-    """Variant ids (by pos, then id), pairwise sample counts and Pearson r of alt dosages.
+def part_moments(pdf: pd.DataFrame) -> tuple[list[str], np.ndarray]:
+    """Variant ids (by pos, then id) and the moments of their alt dosages over some samples.
 
-    ``r`` is NaN where either variant has zero variance over the samples both have called.
+    The four square matrices hold, over samples called for both variants, their number and the
+    sums of x, x squared and x times y.
     """
     variants = (pdf[["variant_id", "pos"]].drop_duplicates("variant_id")
                 .sort_values(["pos", "variant_id"], kind="mergesort"))
     ids = variants["variant_id"].tolist()
     where = {v: i for i, v in enumerate(ids)}
     m = len(ids)
-    n = np.zeros((m, m))
-    sx = np.zeros((m, m))
-    sxx = np.zeros((m, m))
-    sxy = np.zeros((m, m))
+    moments = np.zeros((4, m, m))
     for _, idx in pdf.groupby("sample_block").indices.items():
         part = pdf.iloc[idx]
         offsets = real_offsets(part)
@@ -127,16 +129,19 @@ def block_moments(pdf: pd.DataFrame) -> tuple[list[str], np.ndarray, np.ndarray]
         rows = np.array([where[v] for v in part["variant_id"]], dtype=np.int64)
         x[rows] = np.where(called, alt, 0.0)
         mask[rows] = called
-        n += mask @ mask.T
-        sx += x @ mask.T
-        sxx += (x * x) @ mask.T
-        sxy += x @ x.T
+        moments += mask @ mask.T, x @ mask.T, (x * x) @ mask.T, x @ x.T
+    return ids, moments
+
+
+def correlations(moments: np.ndarray) -> np.ndarray:
+    """Pearson r from moment matrices; NaN where either variant has no variance."""
+    n, sx, sxx, sxy = moments
     with np.errstate(divide="ignore", invalid="ignore"):
         var_a = n * sxx - sx * sx
         var_b = var_a.T
         r = (n * sxy - sx * sx.T) / np.sqrt(var_a * var_b)
         r[(var_a <= 0) | (var_b <= 0)] = np.nan
-    return ids, n, np.clip(r, -1.0, 1.0)
+    return np.clip(r, -1.0, 1.0)
 
 
 def _block_rows(genotype_packed: DataFrame, cohort_variants: DataFrame, cohort_samples: DataFrame,
@@ -153,28 +158,53 @@ def _block_rows(genotype_packed: DataFrame, cohort_variants: DataFrame, cohort_s
 
 PAIR_SCHEMA = "block_chrom string, block_start long, variant_a string, variant_b string, n_samples long, r double"
 MATRIX_SCHEMA = "block_chrom string, block_start long, snps array<string>, ld array<array<double>>"
+PART_SCHEMA = "block_chrom string, block_start long, ids array<string>, positions array<long>, moments binary"
 
 
-def _pairs(pdf: pd.DataFrame) -> pd.DataFrame:
-    ids, n, r = block_moments(pdf)
+def _pairs(chrom: str, start: int, ids: list[str], moments: np.ndarray) -> pd.DataFrame:
     i, j = np.triu_indices(len(ids), k=1)
     a = np.array(ids, dtype=object)
-    first = np.where(a[i] < a[j], a[i], a[j])
-    second = np.where(a[i] < a[j], a[j], a[i])
     k = len(i)
     return pd.DataFrame({
-        "block_chrom": pd.Series([pdf["block_chrom"].iloc[0]] * k, dtype=object),
-        "block_start": pd.Series([int(pdf["block_start"].iloc[0])] * k, dtype=np.int64),
-        "variant_a": pd.Series(first, dtype=object), "variant_b": pd.Series(second, dtype=object),
-        "n_samples": pd.Series(n[i, j], dtype=np.int64), "r": pd.Series(r[i, j], dtype=np.float64)})
+        "block_chrom": pd.Series([chrom] * k, dtype=object), "block_start": pd.Series([start] * k, dtype=np.int64),
+        "variant_a": pd.Series(np.where(a[i] < a[j], a[i], a[j]), dtype=object),
+        "variant_b": pd.Series(np.where(a[i] < a[j], a[j], a[i]), dtype=object),
+        "n_samples": pd.Series(moments[0][i, j], dtype=np.int64), "r": pd.Series(correlations(moments)[i, j], dtype=np.float64)})
 
 
-def _matrix(pdf: pd.DataFrame) -> pd.DataFrame:
-    ids, _, r = block_moments(pdf)
+def _matrix(chrom: str, start: int, ids: list[str], moments: np.ndarray) -> pd.DataFrame:
+    r = correlations(moments)
     np.fill_diagonal(r, np.where(np.isnan(np.diag(r)), np.nan, 1.0))
-    return pd.DataFrame({"block_chrom": [pdf["block_chrom"].iloc[0]],
-                         "block_start": [int(pdf["block_start"].iloc[0])],
-                         "snps": [ids], "ld": [[list(row) for row in r]]})
+    return pd.DataFrame({"block_chrom": [chrom], "block_start": [start], "snps": [ids], "ld": [[list(row) for row in r]]})
+
+
+def _per_block(rows: DataFrame, cohort_samples: DataFrame, finish: Callable[..., pd.DataFrame], schema: str) -> DataFrame:
+    """``finish`` of every LD block's moments over all samples."""
+    def whole(pdf: pd.DataFrame) -> pd.DataFrame:
+        return finish(pdf["block_chrom"].iloc[0], int(pdf["block_start"].iloc[0]), *part_moments(pdf))
+
+    last = cohort_samples.agg(F.max("sample_index")).first()[0] or 0
+    if last < SAMPLE_BLOCKS_PER_PART * SAMPLES_PER_BLOCK:
+        return rows.groupBy("block_chrom", "block_start").applyInPandas(whole, schema)
+
+    def part(pdf: pd.DataFrame) -> pd.DataFrame:
+        ids, moments = part_moments(pdf)
+        positions = dict(zip(pdf["variant_id"], pdf["pos"].tolist()))
+        return pd.DataFrame({"block_chrom": [pdf["block_chrom"].iloc[0]], "block_start": [int(pdf["block_start"].iloc[0])],
+                             "ids": [ids], "positions": [[positions[v] for v in ids]], "moments": [moments.astype(np.int32).tobytes()]})
+
+    def add(pdf: pd.DataFrame) -> pd.DataFrame:
+        order = sorted({(p, v) for ids, positions in zip(pdf["ids"], pdf["positions"]) for p, v in zip(positions, ids)})
+        where = {v: i for i, (_, v) in enumerate(order)}
+        total = np.zeros((4, len(order), len(order)))
+        for ids, moments in zip(pdf["ids"], pdf["moments"]):
+            at = np.array([where[v] for v in ids])
+            total[:, at[:, None], at] += np.frombuffer(moments, np.int32).reshape(4, len(ids), len(ids))
+        return finish(pdf["block_chrom"].iloc[0], int(pdf["block_start"].iloc[0]), [v for _, v in order], total)
+
+    parts = rows.withColumn("_part", F.floor(F.col("sample_block") / SAMPLE_BLOCKS_PER_PART)) \
+        .groupBy("block_chrom", "block_start", "_part").applyInPandas(part, PART_SCHEMA)
+    return parts.groupBy("block_chrom", "block_start").applyInPandas(add, schema)
 
 
 def ld_correlations(genotype_packed: DataFrame, cohort_variants: DataFrame, cohort_samples: DataFrame,
@@ -187,7 +217,7 @@ def ld_correlations(genotype_packed: DataFrame, cohort_variants: DataFrame, coho
     """
     assigned = assign_ld_blocks(cohort_variants, ld_blocks)
     rows = _block_rows(genotype_packed, cohort_variants, cohort_samples, assigned)
-    pairs = rows.groupBy("block_chrom", "block_start").applyInPandas(_pairs, PAIR_SCHEMA)
+    pairs = _per_block(rows, cohort_samples, _pairs, PAIR_SCHEMA)
     r = F.when(~F.isnan("r") & (F.col("n_samples") >= 2), F.col("r"))
     return pairs.select(F.col("block_chrom").alias("chrom"), "block_start",
                         "variant_a", "variant_b", "n_samples", r.alias("r"))
@@ -197,7 +227,7 @@ def ld_matrices(genotype_packed: DataFrame, cohort_variants: DataFrame, cohort_s
                 assigned: DataFrame) -> DataFrame:
     """One row per non-empty block: block_chrom, block_start, snps and the square r matrix."""
     rows = _block_rows(genotype_packed, cohort_variants, cohort_samples, assigned)
-    return rows.groupBy("block_chrom", "block_start").applyInPandas(_matrix, MATRIX_SCHEMA)
+    return _per_block(rows, cohort_samples, _matrix, MATRIX_SCHEMA)
 
 
 def build_ld_panel(genotype_packed: DataFrame, cohort_variants: DataFrame, cohort_samples: DataFrame,

@@ -50,8 +50,8 @@ def posterior_mean_fixed_psi(spark: SparkSession, data_dir: str) -> DataFrame:
     """(D + I)^-1 b per native study and LD block."""
     t = Tables(spark, data_dir)
     std = native_standardized(t).withColumnRenamed("pheno", "study")
-    blocks = shrinkage.block_effects(std, ld_panel(spark, data_dir), greedy=False)
-    return shrinkage.fixed_psi_means(blocks).select(F.col("study").alias("pheno"), "variant_id", "beta_post")
+    panel = cut_lineage(ld_panel(spark, data_dir))
+    return shrinkage.fixed_psi_means(std, panel).select(F.col("study").alias("pheno"), "variant_id", "beta_post")
 
 
 def fit_weights(spark: SparkSession, data_dir: str, std: DataFrame,
@@ -72,8 +72,7 @@ def fit_weights(spark: SparkSession, data_dir: str, std: DataFrame,
     std = cut_lineage(std.join(sign, "variant_id").select(
         "study", "variant_id", (F.col("std_effect") * F.col("_sign")).alias("std_effect"), "n"))
     panel = panel if panel is not None else cut_lineage(ld_panel(spark, data_dir))
-    blocks = shrinkage.block_effects(std, panel)
-    fitted = shrinkage.fit_blocks(blocks, settings, shrinkage.fit_tasks(std, panel)).join(sign, "variant_id") \
+    fitted = shrinkage.fit_effects(std, panel, settings).join(sign, "variant_id") \
         .withColumn("std_weight", F.col("std_weight") * F.col("_sign"))
     if snp_info is None:
         snp_info = ld.allele_frequencies(t.genotype_packed, t.cohort_variants, t.cohort_samples)

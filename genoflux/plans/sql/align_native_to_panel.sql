@@ -15,6 +15,6 @@ al AS (
            OR (translate(regexp_replace(n.ea, '[^ACGT]', '', 'g'), 'ACGT', 'TGCA') = c.a2 AND translate(regexp_replace(n.oa, '[^ACGT]', '', 'g'), 'ACGT', 'TGCA') = c.a1))),
 aligned AS (
     SELECT pheno, variant_id, a1, a2, beta, pval, CAST(orientation AS INTEGER) AS orientation FROM (
-        SELECT *, row_number() OVER (PARTITION BY pheno, variant_id ORDER BY pval, beta, orientation) AS rn FROM al)
+        SELECT *, row_number() OVER (PARTITION BY pheno, variant_id ORDER BY pval, beta, orientation DESC) AS rn FROM al)
     WHERE rn = 1)
 SELECT * FROM aligned

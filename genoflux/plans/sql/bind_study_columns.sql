@@ -27,7 +27,7 @@ bound AS (
            CASE WHEN other_allele_idx > 0 THEN fields[other_allele_idx] END AS a2,
            CASE WHEN effect_idx > 0 THEN fields[effect_idx] END AS effect,
            CASE WHEN pval_idx > 0 THEN fields[pval_idx] END AS pval,
-           len(fields) < header_fields AS short,
+           coalesce(len(fields) < header_fields, false) AS short,
            coalesce(chrom_idx > 0 AND pos_idx > 0, false) AS located
     FROM split)
 SELECT line_id, study, variant, chrom, pos, a1, a2, effect, pval, short FROM bound

@@ -117,13 +117,14 @@ def bind_roles(lines: DataFrame, manifest: DataFrame, check: bool = True, last_n
     """Every line of a published study with its role values bound by header position.
 
     Columns: line_id, line_no, study, variant, chrom, pos, a1, a2, effect, pval, short,
-    With ``last_n`` only the last ``last_n`` studies of the manifest (``last_studies``) are
-    read. located (both chrom and pos roles are named and found in the header, so lines are
+    truncated, located (both chrom and pos roles are named and found in the header, so lines are
     placed by those columns rather than by the digits of their id), effect_type (lower
     case) and build.
     ``truncated`` marks lines that lack a column some role needs.
     chrom and pos stay null unless both roles are named; ``short`` marks lines with fewer
-    fields than the header, whose missing roles are null.
+    fields than the header, whose missing roles are null. Lines of a study without a header
+    have no roles and aren't short.
+    With ``last_n`` only the last ``last_n`` studies of the manifest (``last_studies``) are read.
     """
     if last_n is not None:
         manifest = last_studies(manifest, last_n)
@@ -152,7 +153,7 @@ def bind_roles(lines: DataFrame, manifest: DataFrame, check: bool = True, last_n
         role("other_allele").alias("a2"),
         role("effect").alias("effect"),
         role("pval").alias("pval"),
-        (F.size("fields") < F.col("header_fields")).alias("short"),
+        F.coalesce(F.size("fields") < F.col("header_fields"), F.lit(False)).alias("short"),
         (F.greatest(F.lit(0), *[F.col(f"{r}_idx") for r in ROLES]) > F.size("fields")).alias("truncated"),
         located.alias("located"),
         "effect_type", "build",

@@ -6,6 +6,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from genoflux.operators import ld
 from genoflux.operators.ld import allele_frequencies, build_ld_panel, ld_correlations
 from genoflux.sources.genotypes import decode_genotypes
 from genotype_tables import genotype_frame, samples_frame
@@ -65,7 +66,9 @@ def pairwise_r(x, y):
     return ok.sum(), float(np.corrcoef(x[ok], y[ok])[0, 1])
 
 
-def test_ld_correlations_pairwise_complete(cohort):
+@pytest.mark.parametrize("blocks_per_part", [128, 1])
+def test_ld_correlations_pairwise_complete(cohort, monkeypatch, blocks_per_part):
+    monkeypatch.setattr(ld, "SAMPLE_BLOCKS_PER_PART", blocks_per_part)
     got = ld_correlations(cohort["gp"], cohort["cv"], cohort["samples"], cohort["blocks"]).collect()
     assert len(got) == 6  # four variants on chr1 give six pairs; chr2 has one variant
     for r in got:
@@ -80,8 +83,8 @@ def test_ld_panel_matrices(cohort):
     assert panel[("3", 1)].n_snps == 0 and panel[("3", 1)].snps == []
     chr1 = panel[("1", 1)]
     assert chr1.snps == ["chr1_100_A_G", "chr1_200_C_T", "chr1_300_G_A", "chr1_400_T_C"]
-    ld = np.array(chr1.ld)
-    assert np.allclose(ld[:3, :3], ld[:3, :3].T) and np.allclose(np.diag(ld)[:3], 1.0)
-    assert np.isnan(ld[3]).all()  # the monomorphic variant has no defined correlation
+    r = np.array(chr1.ld)
+    assert np.allclose(r[:3, :3], r[:3, :3].T) and np.allclose(np.diag(r)[:3], 1.0)
+    assert np.isnan(r[3]).all()  # the monomorphic variant has no defined correlation
     _, r01 = pairwise_r(cohort["alt"]["chr1_100_A_G"], cohort["alt"]["chr1_200_C_T"])
-    assert ld[0, 1] == pytest.approx(r01, abs=1e-12)
+    assert r[0, 1] == pytest.approx(r01, abs=1e-12)

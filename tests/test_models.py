@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from genoflux.operators.native import standardize_effects as standardize
+from genoflux.operators.native import align_native_to_panel, standardize_effects as standardize
 from genoflux.plans import ld, models
 
 
@@ -26,12 +26,12 @@ def check_fixed_psi(spark, sf001):
     blocks = {}
     for r in ld.assign_ld_blocks(spark, sf001).collect():
         blocks.setdefault((r.chrom, r.start), []).append(r.variant_id)
-    r_of = {(r.variant_a, r.variant_b): r.r for r in ld.ld_correlations(spark, sf001).collect()}
+    r_of = {(r.variant_a, r.variant_b): r.r or 0.0 for r in ld.ld_correlations(spark, sf001).collect()}
+    varying = {r.variant_id for r in ld.decode_genotypes(spark, sf001).groupBy("variant_id").agg(F.count_distinct("dosage").alias("n")).where("n > 1").collect()}
     want = {}
     for pheno in {p for p, _ in std}:
         for members in blocks.values():
-            used = sorted(v for v in members if (pheno, v) in std)
-            ok = [v for v in used if all(r_of[tuple(sorted((v, u)))] is not None for u in used if u != v)]
+            ok = sorted(v for v in members if (pheno, v) in std and v in varying)
             if not ok:
                 continue
             d = np.eye(len(ok))
@@ -47,6 +47,13 @@ def check_fixed_psi(spark, sf001):
         assert got[k] == pytest.approx(v, rel=1e-9, abs=1e-15)
 
 
+def test_full_ties_keep_the_native_row_that_counts_the_cohorts_allele(spark):
+    native = spark.createDataFrame([("P", "1", 5, "A", "G", 0.5, 0.1), ("P", "1", 5, "G", "A", 0.5, 0.1)],
+                                   "pheno string, chrom string, pos long, ref string, alt string, beta double, pval double")
+    variants = spark.createDataFrame([("chr1_5_A_G", "1", 5, "G", "A")], "variant_id string, chrom string, pos long, a1 string, a2 string")
+    assert [r.orientation for r in align_native_to_panel(native, variants).collect()] == [1]
+
+
 def test_swapping_alleles_and_negating_beta_keeps_the_standardised_effect(spark):
     manifest = spark.createDataFrame([("S", "250000")], "filename string, n_total string")
     rows = [("S", f"v{i}", float(b), float(p), o) for i, (b, p, o) in
