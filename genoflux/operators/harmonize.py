@@ -152,16 +152,20 @@ def placement_lookup(dbsnp_sites: DataFrame, cohort_variants: DataFrame) -> Data
 
 
 def tag_lines(lines: DataFrame, manifest: DataFrame, dbsnp_sites: DataFrame,
-              cohort_variants: DataFrame, chain_lines: DataFrame, check: bool = True) -> DataFrame:
+              cohort_variants: DataFrame, chain_lines: DataFrame, check: bool = True,
+              last_n: int | None = None, whole_lines: bool = True) -> DataFrame:
     """Every published line with its route, panel coordinates and the first rule it failed.
 
+    ``last_n`` restricts the run to the last studies of the manifest. Without ``whole_lines`` a
+    line may lack columns at its end, as long as no rule needs them.
+
     Lines are lifted with a broadcast chain index, then placed with one join on a key that
     is the rsid for rsid lines and the lifted position for positional lines, so each line
     crosses a single shuffle. Columns: line_id, line_no, study, route, variant, raw
     chrom/pos/effect/pval texts, a1, a2 (upper case), effect (beta scale), p, chrom, pos
     (panel coordinates), lift_failed, effect_status and reason (null for kept lines).
     """
-    bound = routed(normalized(bind_roles(lines, manifest, check)))
+    bound = routed(normalized(bind_roles(lines, manifest, check, last_n)))
     lifted = lift_routed(bound, parse_chain_blocks(chain_lines))
     sep = F.lit(KEY_SEPARATOR)
     lift_chrom = digits_only(F.col("lift_chrom"))
@@ -178,7 +182,7 @@ def tag_lines(lines: DataFrame, manifest: DataFrame, dbsnp_sites: DataFrame,
     reason = (F.when(F.col("effect_status") == "effect_missing", F.lit("effect_missing"))
               .when((F.col("route") == "rsid") & F.col("m_pos").isNull(), F.lit("rsid_missing"))
               .when(F.col("effect_status") == "or_problems", F.lit("or_problems"))
-              .when((F.col("route") == "format") | F.col("truncated"), F.lit("format"))
+              .when((F.col("route") == "format") | (F.col("truncated") & F.lit(whole_lines)), F.lit("format"))
               .when(status != "kept", status))
     needs_lift = (F.col("route") == "position") & (source_build(F.col("build")) != TARGET_BUILD)
     return joined.select(

@@ -11,10 +11,9 @@ from genoflux.operators import ld, mapping, native, shrinkage
 from genoflux.operators import harmonize as hz
 from genoflux.operators import weights as wt
 from genoflux.operators.shrinkage import SamplerSettings, TRIAL_SETTINGS
-from genoflux.plans.ld import ld_panel
+from genoflux.plans.ld import build_ld_panel, ld_panel
 from genoflux.plans.scoring import cohort_scores
-from genoflux.plans.sumstats import tagged_lines
-from genoflux.session import cut_lineage
+from genoflux.session import cut_lineage, new_run_dir
 from genoflux.sources.genotypes import variant_orientation
 from genoflux.sources.tables import Tables
 from genoflux.streaming import weight_store
@@ -168,10 +167,16 @@ def trial_weight_fit(spark: SparkSession, data_dir: str, n: int = 10_000, seed:
     return fit_weights(spark, data_dir, std, TRIAL_SETTINGS)
 
 
-def published_standardized(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Harmonised published rows aligned to the panel and standardised: study, variant_id, std_effect, n."""
+def published_standardized(spark: SparkSession, data_dir: str, studies: DataFrame | None = None) -> DataFrame:
+    """Harmonised published rows aligned to the panel and standardised: study, variant_id, std_effect, n.
+
+    ``studies`` (study) restricts the work to some studies.
+    """
     t = Tables(spark, data_dir)
-    kept = hz.harmonized_rows(tagged_lines(spark, data_dir)).select(
+    lines = t.sumstat_lines if studies is None else t.sumstat_lines.join(
+        studies.select(F.col("study").alias("filename")).distinct(), "filename", "left_semi")
+    tagged = hz.tag_lines(lines, t.study_manifest, t.dbsnp_sites, t.cohort_variants, t.chain_lines, whole_lines=False)
+    kept = hz.harmonized_rows(tagged).select(
         "study", "chrom", "pos", "a1", "a2", "beta", F.col("p").alias("pval"))
     aligned = native.align_to_panel(kept, t.cohort_variants, "study", "a1", "a2")
     return native.standardize_effects(aligned, t.study_manifest, key="study") \
@@ -189,6 +194,48 @@ def fit_published_weights(spark: SparkSession, data_dir: str, settings: SamplerS
                         force, panel, snp_info)
 
 
+def refresh_study_weights(spark: SparkSession, data_dir: str, chroms: Sequence[str] = wt.DEFAULT_CHROMS, force: bool = False,
+                          panel_dir: str | None = None, weights_table: str | None = None, out_dir: str | None = None,
+                          settings: SamplerSettings = SamplerSettings()) -> DataFrame:
+    """Bring the stored weights of the published studies up to date and return all of them.
+
+    Only (study, chrom) pairs without weights are fitted, or all listed ones with ``force``, and
+    only their partitions of ``weights_table`` change; a table that doesn't exist yet starts with
+    the newest of the fitted weights. Fits use the LD panel and SNP info in ``panel_dir``
+    (``build_ld_panel``'s output) and read no genotypes. Without that folder the panel is built,
+    unless nothing is pending. Each study's weights are also written as tab-separated files, to
+    ``out_dir``/cohort_ids and ``out_dir``/rsids.
+
+    Columns: study, chrom, snp, rsid (of the position, if any), pos, a1, a2, weight, fitted
+    (by this run).
+    """
+    t = Tables(spark, data_dir)
+    out = out_dir or new_run_dir(spark, "refreshed_weights")
+    table = weights_table or f"{out}/table"
+    published = t.study_manifest.filter(F.col("origin") == "published")
+    if weight_store.stored_fit_times(spark, table) is None:
+        names = published.select(F.col("filename").alias("study"))
+        weight_store.upsert(t.fitted_weights.join(names, "study", "left_semi"), table)
+    pending = cut_lineage(wt.pending_fits(published, weight_store.read(spark, table), chroms, force))
+    fitted = spark.createDataFrame([], "study string, chrom string")
+    if not pending.isEmpty():
+        if panel_dir is None:
+            panel_dir = f"{out}/panel"
+            build_ld_panel(spark, data_dir, panel_dir)
+        of_variant = mapping.parse_panel_ids(t.cohort_variants).select("variant_id", "chrom")
+        std = published_standardized(spark, data_dir, pending).join(of_variant, "variant_id").join(pending, ["study", "chrom"], "left_semi")
+        fits = fit_weights(spark, data_dir, std, settings, spark.read.parquet(f"{panel_dir}/ld_panel"), spark.read.parquet(f"{panel_dir}/snp_info"))
+        weight_store.write_partitions(fits, table)
+        fitted = fits.select("study", "chrom").distinct()
+    rsids = mapping.position_to_rsid(mapping.build_rsid_map(t.dbsnp_sites, t.cohort_variants)).select("chrom", "pos", "rsid")
+    weights = cut_lineage(weight_store.read(spark, table).join(rsids, ["chrom", "pos"], "left")
+                          .join(fitted.withColumn("fitted", F.lit(True)), ["study", "chrom"], "left")
+                          .select("study", "chrom", "snp", "rsid", "pos", "a1", "a2", "weight", F.coalesce("fitted", F.lit(False)).alias("fitted")))
+    weight_store.write_release(weights, f"{out}/cohort_ids")
+    weight_store.write_release(weights.withColumn("snp", F.coalesce("rsid", "snp")), f"{out}/rsids")
+    return weights
+
+
 def score_published_studies(spark: SparkSession, data_dir: str,
                             settings: SamplerSettings = SamplerSettings()) -> DataFrame:
     """End to end: raw published lines to weights and a score per sample, study and variant set."""

@@ -67,14 +67,21 @@ def match_alleles(spark: SparkSession, data_dir: str) -> DataFrame:
     return hz.match_alleles(_bound(spark, data_dir), lo.parse_chain_blocks(t.chain_lines), t.cohort_variants)
 
 
-def tagged_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def tagged_lines(spark: SparkSession, data_dir: str, last_n: int | None = None, whole_lines: bool = True) -> DataFrame:
     t = Tables(spark, data_dir)
-    return hz.tag_lines(t.sumstat_lines, t.study_manifest, t.dbsnp_sites, t.cohort_variants, t.chain_lines)
+    return hz.tag_lines(t.sumstat_lines, t.study_manifest, t.dbsnp_sites, t.cohort_variants, t.chain_lines,
+                        last_n=last_n, whole_lines=whole_lines)
 
 
-def harmonize_sumstats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Harmonised rows of every published study (the kept lines on panel coordinates)."""
-    return hz.harmonized_rows(tagged_lines(spark, data_dir))
+def harmonize_sumstats(spark: SparkSession, data_dir: str, out_dir: str | None = None, last_n: int | None = None) -> DataFrame:
+    """Harmonised rows of every published study (the kept lines on panel coordinates).
+
+    Lines are tagged once. Dropped ones are written to ``out_dir``/rejects with the first rule
+    they failed. ``last_n`` harmonises only the last studies of the manifest.
+    """
+    tagged = cut_lineage(tagged_lines(spark, data_dir, last_n))
+    hz.reject_quarantine(tagged).write.mode("overwrite").parquet(f"{out_dir or new_run_dir(spark, 'harmonized')}/rejects")
+    return hz.harmonized_rows(tagged)
 
 
 def sumstat_reject_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,7 +96,7 @@ def harmonization_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def harmonized_model_input(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     pos_to_rsid = mapping.position_to_rsid(mapping.build_rsid_map(t.dbsnp_sites, t.cohort_variants))
-    return hz.model_input(harmonize_sumstats(spark, data_dir), pos_to_rsid)
+    return hz.model_input(hz.harmonized_rows(tagged_lines(spark, data_dir)), pos_to_rsid)
 
 
 def write_harmonized(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -7,6 +7,7 @@ import os
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from genoflux.sources import files
 from genoflux.sources.genotypes import decode_genotypes
@@ -105,3 +106,15 @@ def test_line_numbers_across_splits_of_one_file(spark, out_dir):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
     assert sorted((r.line_no, r.line) for r in got) == list(enumerate(rows))
+
+
+def test_large_studies_are_written_in_ordered_parts(spark, out_dir):
+    rows = [("large", i) for i in range(1000)] + [("small", i) for i in range(90)]
+    df = spark.createDataFrame(rows, "study string, pos int").repartition(4)
+    report = files.write_tsv_per_study(df, out_dir + "/t", [F.col("pos").asc()], rows_per_file=100)
+    assert {r.study: r.rows_written for r in report.collect()} == {"large": 1000, "small": 90}
+    for study, n in (("large", 1000), ("small", 90)):
+        names = sorted(f for f in os.listdir(f"{out_dir}/t/study={study}") if f.endswith(".csv.gz"))
+        assert len(names) == 1 if study == "small" else len(names) > 5
+        found = [int(line) for f in names for line in gzip.open(f"{out_dir}/t/study={study}/{f}", "rt")]
+        assert found == list(range(n))

@@ -123,3 +123,32 @@ def test_resumed_fits_cover_every_chromosome_and_keep_what_is_stored(spark, sf00
     whole = models.fit_published_weights(spark, sf001, settings, weights_table=table).collect()
     assert set(first) <= set(whole)
     assert {(r.study, r.chrom) for r in whole} == {(r.study, r.chrom) for r in models.fit_published_weights(spark, sf001, settings).collect()}
+
+
+def test_refreshed_weights_fit_only_what_is_missing(spark, sf001, out_dir):
+    settings, chroms = models.SamplerSettings(n_iter=4, n_burnin=1), ["3", "21", "22"]
+    ld.build_ld_panel(spark, sf001, f"{out_dir}/panel")
+    folder = f"{out_dir}/tables"
+    os.mkdir(folder)
+    for name in os.listdir(sf001):
+        if not name.startswith("genotype_packed"):  # a stored panel needs no genotypes
+            os.symlink(f"{sf001}/{name}", f"{folder}/{name}")
+    given = {"chroms": chroms, "settings": settings, "panel_dir": f"{out_dir}/panel", "weights_table": f"{out_dir}/weights"}
+    first = models.refresh_study_weights(spark, folder, out_dir=f"{out_dir}/first", **given).collect()
+    t = models.Tables(spark, sf001)
+    published = {r.filename for r in t.study_manifest.where("origin = 'published'").collect()}
+    newest = [r for r in models.wt.latest_fits(t.fitted_weights).collect() if r.study in published]
+    assert sorted((r.study, r.snp, r.a1, r.weight) for r in first if not r.fitted) == sorted((r.study, r.snp, r.a1, r.weight) for r in newest)
+    done, fits = {(r.study, r.chrom) for r in newest}, [r for r in first if r.fitted]
+    assert fits and not {(r.study, r.chrom) for r in fits} & done and {r.chrom for r in fits} <= set(chroms)
+
+    # A pair has every usable variant: those that vary, lie in an LD block and have an effect.
+    varying = {r.variant_id for r in ld.decode_genotypes(spark, sf001).groupBy("variant_id").agg(F.count_distinct("dosage").alias("n")).where("n > 1").collect()}
+    usable = varying & {r.variant_id for r in ld.assign_ld_blocks(spark, sf001).collect()}
+    expected = {(r.study, r.variant_id) for r in models.published_standardized(spark, sf001).collect() if r.variant_id in usable}
+    expected = {(s, v) for s, v in expected if v.split("_")[0][3:] in chroms and (s, v.split("_")[0][3:]) not in done}
+    assert {(r.study, r.snp) for r in fits} == expected and all(np.isfinite(r.weight) for r in fits)
+    assert any(f.endswith(".csv.gz") for f in os.listdir(f"{out_dir}/first/rsids/study={fits[0].study}"))
+
+    again = models.refresh_study_weights(spark, folder, out_dir=f"{out_dir}/second", **given).collect()
+    assert not any(r.fitted for r in again) and sorted(tuple(r)[:3] + r[4:8] for r in again) == sorted(tuple(r)[:3] + r[4:8] for r in first)
