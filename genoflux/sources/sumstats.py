@@ -9,6 +9,8 @@ binding is a narrow map with no shuffle of the lines.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -18,6 +20,18 @@ ROLES = ("variant", "chrom", "pos", "effect_allele", "other_allele", "effect", "
 REQUIRED_ROLES = ("variant", "effect_allele", "other_allele", "effect", "pval")
 
 
+# Header names that delivered files use for each role, in lower case.
+COMMON_NAMES = {
+    "variant": ("rsid", "snp", "markername", "variant", "#id"),
+    "chrom": ("chrom", "chr"),
+    "pos": ("pos", "position", "bp"),
+    "effect_allele": ("ea", "a1", "allele1", "alt"),
+    "other_allele": ("nea", "a2", "allele2", "ref"),
+    "effect": ("beta", "effect", "b", "beta_meta"),
+    "pval": ("p", "pvalue", "p-value", "pval_meta"),
+}
+
+
 def header_delimiter(header_line: Column) -> Column:
     """Tab if the header holds a tab, else comma if it holds a comma, else one space."""
     return (F.when(header_line.contains("\t"), F.lit("\t"))
@@ -32,6 +46,26 @@ def split_on(text: Column, delimiter: Column) -> Column:
             .otherwise(F.split(text, " ", -1)))
 
 
+def propose_manifest(inventory: DataFrame, known: Mapping[str, Mapping[str, str]] | None = None) -> DataFrame:
+    """Manifest rows for delivered files, from their column names.
+
+    ``inventory`` has filename, delimiter and column_names. A role takes the first column with one
+    of its common names, in any case. ``known`` gives roles, ``effect_type`` (default beta) or
+    ``build`` (default hg38) by file name. Adds ``missing``, the required roles without a column.
+    """
+    def given(field: str) -> Column:
+        values = [F.when(F.col("filename") == name, F.lit(fields[field])) for name, fields in (known or {}).items() if field in fields]
+        return F.coalesce(*values, F.lit(None).cast("string"))
+
+    roles = {role: F.coalesce(given(role), F.try_element_at(F.filter("column_names", lambda n: F.lower(n).isin(*names)), F.lit(1)), F.lit("NA"))
+             for role, names in COMMON_NAMES.items()}
+    found = inventory.select(
+        "filename", F.coalesce(given("effect_type"), F.lit("beta")).alias("effect_type"), F.coalesce(given("build"), F.lit("hg38")).alias("build"),
+        F.lit("published").alias("origin"), F.expr("array_join(column_names, delimiter)").alias("header_line"),
+        *[column.alias(role) for role, column in roles.items()])
+    return found.withColumn("missing", F.filter(F.array(*[F.when(F.col(r) == "NA", F.lit(r)) for r in REQUIRED_ROLES]), lambda r: r.isNotNull()))
+
+
 def last_studies(manifest: DataFrame, n: int) -> DataFrame:
     """The last ``n`` rows of a manifest read from Parquet, in file and row order.
 
