@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+import weakref
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,6 +21,10 @@ DEFAULT_CONF = {
 }
 
 OUTPUT_DIR_KEY = "spark.genoflux.outputDir"
+SHUFFLE_CLEANUP_KEY = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+# Folders of the tables that ``cut_lineage`` stored in this process.
+_stages: weakref.WeakKeyDictionary[DataFrame, str] = weakref.WeakKeyDictionary()
 
 
 def build_session(master: str | None = None, app_name: str = "genoflux",
@@ -73,5 +78,20 @@ def cut_lineage(df: DataFrame) -> DataFrame:
         raise ValueError("name a folder that all executors share in spark.checkpoint.dir")
     root = shared.rstrip("/") + "/genoflux-stages" if shared else output_dir(spark) + "/stages"
     path = f"{root}/{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return spark.read.parquet(path)
+    # Once the table is stored, nothing reads the shuffles that led to it: free their disk at once.
+    before = spark.conf.get(SHUFFLE_CLEANUP_KEY)
+    spark.conf.set(SHUFFLE_CLEANUP_KEY, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_KEY, before)
+    stored = spark.read.parquet(path)
+    _stages[stored] = path
+    return stored
+
+
+def drop_stage(*stored: DataFrame) -> None:
+    """Delete tables that ``cut_lineage`` returned in this run and that nothing reads any more."""
+    for df in stored:
+        path = df.sparkSession._jvm.org.apache.hadoop.fs.Path(_stages.pop(df))
+        path.getFileSystem(df.sparkSession._jsc.hadoopConfiguration()).delete(path, True)
