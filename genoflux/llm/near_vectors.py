@@ -4,7 +4,9 @@ Two unit vectors with cosine c lie at the squared distance 2 - 2c. A rotation sp
 difference over all coordinates; cut into blocks, at least one block has no more than its
 proportional share of the squared distance. Each block is joined on ranges: the first two
 coordinates of a near pair differ by at most the block's radius, so it lies in the same or in
-neighbouring cells of a grid. Pairs within a block's share are then compared exactly.
+neighbouring cells of a grid. Cells are several radii wide, and only vectors within a radius of a
+border are copied to the cell behind it. Pairs within a block's share are then compared exactly.
+Vectors travel as they are stored and are rotated where they are compared.
 
 Cells with many vectors are dealt to several tasks, each holding a bounded part of them while
 the others stream by. Tasks return counts of links and a tree of links for each group found,
@@ -24,8 +26,10 @@ from genoflux.llm.components import connected_components
 from genoflux.llm.vector_arrays import matrix, meet_groups, usable_vectors
 from genoflux.session import cut_lineage
 
-BLOCK_DIMS = 16
-HELD_ROWS = 4096
+BLOCK_DIMS = 32
+CELL_RADII = 4  # width of a cell
+HELD_ROWS = 16_384
+STREAMED_ROWS = 512
 ROUNDING = 1e-9
 # Home cell first, then the neighbours a vector visits; the other four visit it.
 VISITS = ((0, 0), (1, 0), (0, 1), (1, 1), (1, -1))
@@ -46,6 +50,12 @@ def block_radii(dim: int, cosine: float) -> np.ndarray:
     return np.sqrt((2 - 2 * cosine) * np.diff(block_bounds(dim)) / dim) * (1 + ROUNDING) + ROUNDING
 
 
+def turned(vectors: np.ndarray) -> np.ndarray:
+    """Unit vectors in rotated coordinates."""
+    values = vectors / np.abs(vectors).max(axis=1, keepdims=True)
+    return values / np.sqrt((values ** 2).sum(axis=1, keepdims=True)) @ rotation(vectors.shape[1])
+
+
 def _cells(vectors: DataFrame, cosine: float) -> DataFrame:
     """(dim, block, x, y, home, id, vector) of every grid cell a vector lies in or visits."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -53,19 +63,23 @@ def _cells(vectors: DataFrame, cosine: float) -> DataFrame:
             dims = whole.column("dim").to_numpy()
             for dim in np.unique(dims):
                 batch = whole.filter(pa.array(dims == dim))
-                values = matrix(batch.column("vector"))
-                turned = values / np.abs(values).max(axis=1, keepdims=True)
-                turned = turned / np.sqrt((turned ** 2).sum(axis=1, keepdims=True)) @ rotation(dim)
+                values = turned(matrix(batch.column("vector")))
                 bounds, radii = block_bounds(dim), block_radii(dim, cosine)
                 for block, (start, end) in enumerate(zip(bounds[:-1], bounds[1:])):
-                    x = np.floor(turned[:, start] / radii[block]).astype(np.int32)
-                    y = np.floor(turned[:, min(start + 1, end - 1)] / radii[block]).astype(np.int32)
+                    # Most coordinates lie around 0, so a cell has its middle there.
+                    x, y = (values[:, c] / (CELL_RADII * radii[block]) + 0.5 for c in (start, min(start + 1, end - 1)))
+                    margin = (1 + ROUNDING) / CELL_RADII
                     for dx, dy in VISITS:
-                        n = batch.num_rows
+                        near = np.ones(len(values), bool)
+                        for place, step in ((x, dx), (y, dy)):
+                            if step:
+                                near &= (place % 1 >= 1 - margin) if step > 0 else (place % 1 <= margin)
+                        rows = pa.array(np.flatnonzero(near))
+                        n = len(rows)
                         yield pa.RecordBatch.from_arrays(
-                            [batch.column("dim"), pa.array(np.full(n, block, np.int32)), pa.array(x + np.int32(dx)), pa.array(y + np.int32(dy)),
-                             pa.array(np.full(n, dx == dy == 0)), batch.column("id"), pa.FixedSizeListArray.from_arrays(pa.array(turned.ravel()), int(dim)).cast(pa.list_(pa.float64()))],
-                            ["dim", "block", "x", "y", "home", "id", "vector"])
+                            [batch.column("dim").take(rows), pa.array(np.full(n, block, np.int32)), pa.array((np.floor(x[near]) + dx).astype(np.int32)),
+                             pa.array((np.floor(y[near]) + dy).astype(np.int32)), pa.array(np.full(n, dx == dy == 0)), batch.column("id").take(rows),
+                             batch.column("vector").take(rows)], ["dim", "block", "x", "y", "home", "id", "vector"])
 
     return vectors.mapInArrow(run, "dim int, block int, x int, y int, home boolean, id long, vector array<double>")
 
@@ -100,15 +114,15 @@ def link_vectors(vectors: DataFrame, cosine: float = 0.9, held_rows: int = HELD_
     def work(rows: pa.RecordBatch, stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         dim, block = rows.column("dim")[0].as_py(), rows.column("block")[0].as_py()
         bounds, limits = block_bounds(dim), block_radii(dim, cosine) ** 2
-        ids, values = rows.column("id").to_numpy(), matrix(rows.column("vector"))
+        ids, values = rows.column("id").to_numpy(), turned(matrix(rows.column("vector")))
         own = slice(bounds[block], bounds[block + 1])
         # Single precision finds the candidates, with room for its rounding.
         narrow = values[:, own].astype(np.float32)
         squares = (narrow ** 2).sum(axis=1)
         for whole in stream:
-            for start in range(0, whole.num_rows, 2048):
-                batch = whole.slice(start, 2048)
-                other_ids, others = batch.column("id").to_numpy(), matrix(batch.column("vector"))
+            for start in range(0, whole.num_rows, STREAMED_ROWS):
+                batch = whole.slice(start, STREAMED_ROWS)
+                other_ids, others = batch.column("id").to_numpy(), turned(matrix(batch.column("vector")))
                 home = batch.column("home").to_numpy(zero_copy_only=False)
                 thin = others[:, own].astype(np.float32)
                 gaps = (thin ** 2).sum(axis=1)[:, None] + squares - 2 * thin @ narrow.T
