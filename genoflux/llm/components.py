@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from genoflux.llm.vector_arrays import matrix, meet_groups
-from genoflux.session import cut_lineage
+from genoflux.session import cut_lineage, drop_stage
 
 HELD_ROWS = 2048
 COMPARED_ROWS = 512
@@ -31,7 +31,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     stars = cut_lineage(_pairs(edges.select("a", "b")))
     while not _only_stars(stars):
-        stars = cut_lineage(_small_star(_large_star(stars)))
+        before, stars = stars, cut_lineage(_small_star(_large_star(stars)))
+        drop_stage(before)
     return stars.select(F.col("a").alias("id"), F.col("b").alias("component")).unionByName(
         stars.select(F.col("b").alias("id"), F.col("b").alias("component")).distinct())
 
@@ -82,10 +83,14 @@ def close_pairs(members: DataFrame, allowed: Callable[[np.ndarray, np.ndarray],
     """
     split = F.ceil(F.col("n") / HELD_ROWS).cast("int")
     columns = ["id", "part", "size", "sketch"]
-    held = members.select("key", F.pmod(F.xxhash64("id"), split).cast("int").alias("share"), F.lit(0).alias("side"), *columns)
-    others = members.select("key", F.explode(F.sequence(F.lit(0), split - 1)).alias("share"), F.lit(1).alias("side"), *columns)
+    held = members.select("key", F.pmod(F.xxhash64("id"), split).cast("int").alias("share"), F.lit(0).alias("side"), "n", *columns)
+    # A key with one share, as almost all have, needs no second copy of its rows.
+    others = members.where(F.col("n") > HELD_ROWS).select(
+        "key", F.explode(F.sequence(F.lit(0), split - 1)).alias("share"), F.lit(1).alias("side"), "n", *columns)
 
     def work(rows: pa.RecordBatch, stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if rows.column("n")[0].as_py() <= HELD_ROWS:
+            stream = iter([rows])
         ids, parts, sizes = (rows.column(c).to_numpy() for c in columns[:3])
         sketches = matrix(rows.column("sketch")).view(np.uint64)
         for whole in stream:
@@ -117,11 +122,12 @@ def linked_components(members: DataFrame, sketches: DataFrame, allowed: Callable
     a group of copies gives about one pair each. Then only ids that are still in different
     components are paired, so no link between components is missed.
     """
-    members = cut_lineage(members.join(sketches, "id"))
+    members = members.join(sketches, "id")
     tried = cut_lineage(close_pairs(members.withColumn("part", F.col("id")), allowed, nearest=True))
     links = cut_lineage(verify(tried))
     components = connected_components(links)
     placed = members.join(components, "id", "left").withColumn("part", F.coalesce("component", "id")).drop("component")
     rest = cut_lineage(close_pairs(placed, allowed, nearest=False).join(tried, ["a", "b"], "left_anti"))
     more = cut_lineage(verify(rest))
+    drop_stage(tried, rest)
     return components if more.isEmpty() else connected_components(links.unionByName(more))

@@ -26,9 +26,9 @@ from pyspark.sql import functions as F
 
 from genoflux.llm.components import linked_components, shared_keys
 from genoflux.llm.text_arrays import as_signed, byte_codes, map_slices, mix64, span_hashes, text_bytes, word_spans
-from genoflux.session import cut_lineage
+from genoflux.session import cut_lineage, drop_stage
 
-BAND_GROWTH = 1.5
+BAND_GROWTH = 1.15
 BLOCK_BITS = 64
 SKETCH_BITS = 1024  # of the sketch compared between texts that share a block
 
@@ -138,6 +138,7 @@ def similar_groups(docs: DataFrame, percent: int = 80, words: int = 5, id_col: s
 
     components = linked_components(members, nodes.select(F.col("node").alias("id"), "size", "sketch"), allowed,
                                    lambda pairs: verified_links(pairs, needed, percent, words))
+    drop_stage(members, needed)
     placed = nodes.join(components, nodes["node"] == components["id"], "left").select(
         "set_hash", F.coalesce("component", "node").alias("component"))
     kept = sketches.select("id", "size", F.when(F.col("size") > 0, F.col("set_hash")).alias("set_hash"))
