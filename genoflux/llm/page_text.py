@@ -4,9 +4,12 @@ Every element and every run of text is a node with features: its tag, depth and
 density of text and links in its subtree, its siblings, and what the names in its attributes
 and those around it speak of. Trees give the odds that a node holds main text. Decoding then
 picks the likeliest choice in which a node holds main text only if its parent does, so a menu
-within a page's frame goes as a whole and an advert within an article goes alone.
+within a page's frame goes as a whole and an advert within an article goes alone. Two kinds of
+nodes aren't left to the trees: what is never shown as text (scripts, styles, controls) goes, and
+white space follows the element around it.
 
-The trees are fitted on invented page layouts, whose parts are known by construction.
+The trees are fitted on invented page layouts, whose parts are known by construction. Articles
+there have sections whose names speak of something else, so a name alone doesn't decide.
 """
 
 from __future__ import annotations
@@ -30,6 +33,7 @@ VOID = frozenset("area base br col embed hr img input link meta source track wbr
 # Elements whose text is never shown as text.
 SILENT = frozenset("head title script style noscript template svg iframe object select textarea button".split())
 INLINE = frozenset("a abbr b bdi bdo br cite code del dfn em font i img ins kbd label mark q s samp small span strong sub sup time tt u var wbr".split())
+IN_HEAD = frozenset("title base meta link script style noscript template".split())
 # Elements that end an open element of the same kind, and where that stops.
 SELF_ENDING = {"p": "p", "li": "li", "dt": "dt", "dd": "dt", "tr": "tr", "td": "td", "th": "td", "option": "option"}
 SCOPES = frozenset("body article section div main aside header footer nav table ul ol dl blockquote form td".split())
@@ -67,6 +71,8 @@ class PageTree(HTMLParser):
         self.texts.append(text)
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
+        if tag not in IN_HEAD and any(self.tags[i] == "head" for i in self.open):
+            self.handle_endtag("head")  # its end tag may be left out
         ends = SELF_ENDING.get(tag) or (None if tag in INLINE or tag in VOID else "p")
         if ends:
             for i in range(len(self.open) - 1, 0, -1):
@@ -130,6 +136,22 @@ def node_features(page: PageTree) -> list[tuple]:
     return rows
 
 
+def is_blank(page: PageTree, i: int) -> bool:
+    return page.tags[i] == "#text" and not page.texts[i].strip()
+
+
+def settled_odds(page: PageTree, odds: list[float]) -> list[float]:
+    """The trees' odds, but for nodes that a rule decides."""
+    hidden, out = [False] * len(odds), list(odds)
+    for i in range(1, len(odds)):
+        hidden[i] = hidden[page.parents[i]] or page.tags[i] in SILENT
+        if hidden[i]:
+            out[i] = -math.inf
+        elif is_blank(page, i):
+            out[i] = 1e-9
+    return out
+
+
 def chosen_nodes(parents: list[int], odds: list[float]) -> list[bool]:
     """The likeliest choice of nodes in which every chosen node's parent is chosen too."""
     n = len(parents)
@@ -185,9 +207,24 @@ def invented_page(draw: random.Random) -> str:
                              f"<h2>{words('m', 2, 8)}</h2>", "<ul>" + "".join(f"<li>{words('m', 2, 12)}</li>" for _ in range(4)) + "</ul>",
                              f"<blockquote>{words('m', 5, 40)}</blockquote>", f"<table><tr><td>{words('m', 1, 4)}<td>{words('m', 1, 4)}</table>"], [12, 4, 2, 2, 1, 1])[0]
 
+    def section() -> str:
+        # A part of the article whose name, taken alone, would speak against it.
+        name = draw.choice(" ".join(NAMES[g] for g in ("menu", "head", "foot", "side", "notice")).split())
+        prose = "".join(f"<p>{words('m', 8, 80)}</p>" for _ in range(draw.randint(1, 4)))
+        tag = draw.choice(["section", "div"])
+        return f'<{tag} {draw.choice(["class", "id"])}="{name}">{draw.choice(["", "<h2>" + words("m", 1, 6) + "</h2>"])}{prose}</{tag}>'
+
+    def within(group: str) -> str:
+        if group in ("side", "notice"):
+            links = "".join(f'<li><a href="/x">{words("x", 1, 5)}</a></li>' for _ in range(draw.randint(2, 6)))
+            return named("div", group, draw.choice([f"<h3>{words('x', 1, 3)}</h3><ul>{links}</ul>", words("x", 2, 7), f"<a href='/'>{words('x', 2, 8)}</a>"]))
+        return other(group)
+
     inside = [f"<h1>{words('m', 3, 12)}</h1>", *(part() for _ in range(draw.randint(1, 9)))]
     if draw.random() < 0.4:
-        inside.insert(draw.randint(1, len(inside)), other(draw.choice(["advert", "side", "form", "notice", "reader"])))
+        inside.insert(draw.randint(1, len(inside)), within(draw.choice(["advert", "side", "form", "notice", "reader"])))
+    if draw.random() < 0.4:
+        inside.insert(draw.randint(1, len(inside)), section())
     main = "".join(inside)
     if draw.random() < 0.9:
         main = draw.choice([f"<article>{main}</article>", f"<main>{main}</main>", named("div", "main", main), f"<main><article>{main}</article></main>"])
@@ -207,8 +244,10 @@ def fit_page_model(pages: int = 700, seed: int = 1) -> BoostedTrees:
         holds = [tag == "#text" and text.lstrip().startswith("m") for tag, text in zip(page.tags, page.texts)]
         for i in range(len(holds) - 1, 0, -1):
             holds[page.parents[i]] |= holds[i]
-        rows += node_features(page)
-        labels += holds
+        shown = [i for i in range(len(holds)) if not is_blank(page, i)]
+        features = node_features(page)
+        rows += [features[i] for i in shown]
+        labels += [holds[i] for i in shown]
     return BoostedTrees(np.array(rows, float), np.array(labels, float))
 
 
@@ -225,7 +264,7 @@ def extract_text(pages: DataFrame, model: BoostedTrees, html_col: str = "html")
         for tree in trees:
             own = odds[start:start + len(tree.tags)]
             start += len(tree.tags)
-            texts.append(page_blocks(tree, chosen_nodes(tree.parents, own)))
+            texts.append(page_blocks(tree, chosen_nodes(tree.parents, settled_odds(tree, own))))
         yield pa.RecordBatch.from_arrays([*(batch.column(f.name) for f in kept), pa.array(texts, pa.string())], [*(f.name for f in kept), "text"])
 
     return map_slices(pages, work, schema, html_col, slice_bytes=1_000_000)

@@ -41,13 +41,35 @@ def test_unseen_layouts(model):
     for _ in range(200):
         page = page_text.PageTree(page_text.invented_page(draw))
         odds = model.log_odds(page_text.np.array(page_text.node_features(page), float)).tolist()
-        words = page_text.page_blocks(page, page_text.chosen_nodes(page.parents, odds)).split()
+        words = page_text.page_blocks(page, page_text.chosen_nodes(page.parents, page_text.settled_odds(page, odds))).split()
         right += sum(w[0] == "m" for w in words)
         found += len(words)
         wanted += sum(w[0] == "m" for t in page.texts for w in t.split())
     assert right / found >= 0.95 and right / wanted >= 0.95
 
 
+PROSE = "The river rose for three days, and by the fourth the lower fields stood under water. Nobody in the village had seen it that high."
+MENU = '<nav><ul><li><a href="/">Home</a></li><li><a href="/n">News</a></li><li><a href="/s">Sport</a></li></ul></nav>'
+LAYOUTS = {  # made-up pages and their main text
+    "inline elements": (f"<html><body>{MENU}<article><h1>A flood</h1><p>See <b>bold</b> <i>italic</i> words,\n and <a href='/x'>one</a> <em>link</em>. {PROSE}</p>"
+                        f"<p>{PROSE}</p></article><footer>Copyright 2020</footer></body></html>",
+                        f"A flood\nSee bold italic words, and one link. {PROSE}\n{PROSE}"),
+    "a section called more": (f'<html><head><title>t</title><body><div class="header">My site</div><main><h1>A flood</h1><p>{PROSE}</p><section class="more"><h2>What came after</h2>'
+                              f'<p>{PROSE} {PROSE}</p></section></main><div class="sidebar"><h3>Popular</h3><ul><li><a href="/1">One</a></li><li><a href="/2">Two</a></li></ul></div></body></html>',
+                              f"A flood\n{PROSE}\nWhat came after\n{PROSE} {PROSE}"),
+    "scripts and styles": (f'<body><div id="content"><h1>A flood</h1><script>var words = "{PROSE}";</script><style>p {{ color: red }}</style><p>{PROSE}</p><p>{PROSE}</p></div>'
+                           f'<div class="comments"><h3>Comments</h3><p>I saw it too, it was awful.</p></div></body>', f"A flood\n{PROSE}\n{PROSE}"),
+    "an advert between paragraphs": (f'<body>{MENU}<article><h1>A flood</h1><p>{PROSE}</p><div class="advert">Buy boots now, half price.</div><p>{PROSE}</p></article></body>',
+                                     f"A flood\n{PROSE}\n{PROSE}"),
+}
+
+
+@pytest.mark.parametrize("name", LAYOUTS)
+def test_layouts_written_by_hand(spark, model, name):
+    page, text = LAYOUTS[name]
+    assert page_text.extract_text(spark.createDataFrame([(1, page)], "page_id long, html string"), model).first().text == text
+
+
 def test_choice_is_the_likeliest_without_contradictions():
     draw = random.Random(3)
     for _ in range(50):
