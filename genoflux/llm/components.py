@@ -65,12 +65,12 @@ def _small_star(stars: DataFrame) -> DataFrame:
 
 
 def shared_keys(keys: DataFrame) -> DataFrame:
-    """(key, id, n): the ids of every key that at least two of them have, and the key's rows.
+    """(key, id, n): the rows of every key that has at least two, and their number.
 
     Keys that one id has alone, usually almost all, are dropped by counting before rows meet.
     """
-    shared = keys.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high"), F.count(F.lit(1)).alias("n"))
-    return keys.join(shared.where("low < high").select("key", "n"), "key").select("key", "id", "n")
+    shared = keys.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    return keys.join(shared, "key").select("key", "id", "n")
 
 
 def close_pairs(members: DataFrame, allowed: Callable[[np.ndarray, np.ndarray], np.ndarray], nearest: bool) -> DataFrame:

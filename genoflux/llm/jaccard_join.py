@@ -28,7 +28,6 @@ from genoflux.llm.components import linked_components, shared_keys
 from genoflux.llm.text_arrays import as_signed, byte_codes, map_slices, mix64, span_hashes, text_bytes, word_spans
 from genoflux.session import cut_lineage, drop_stage
 
-BAND_GROWTH = 1.15
 BLOCK_BITS = 64
 SKETCH_BITS = 1024  # of the sketch compared between texts that share a block
 
@@ -61,11 +60,14 @@ def shingle_sets(column: pa.Array, words: int) -> list[np.ndarray]:
 
 
 def size_bands(size: int, percent: int) -> list[tuple[int, int]]:
-    """The bands in which a set of this size looks for partners, each with its number of blocks."""
-    band = int(math.log(size, BAND_GROWTH))
-    # A partner may be larger by the factor 100 / percent.
-    last = int(math.log(size * 100 // percent, BAND_GROWTH))
-    largest = [math.ceil(BAND_GROWTH ** (b + 1)) - 1 for b in range(band, last + 1)]
+    """The bands in which a set of this size looks for partners, each with its number of blocks.
+
+    A partner may be larger by the factor 100 / percent. Bands are as wide, so that a set and all
+    its partners lie in two bands at most.
+    """
+    growth = 100 / min(percent, 99)
+    band, last = int(math.log(size, growth)), int(math.log(max(size, size * 100 // percent), growth))
+    largest = [math.ceil(growth ** (b + 1)) for b in range(band, last + 1)]
     return [(band + i, 2 * top * (100 - percent) // (100 + percent) + 1) for i, top in enumerate(largest)]
 
 
@@ -129,6 +131,8 @@ def similar_groups(docs: DataFrame, percent: int = 80, words: int = 5, id_col: s
     # Equal sets have equal sketches and keys; the smallest id stands for them.
     nodes = cut_lineage(sketches.where("size > 0").groupBy("set_hash").agg(
         F.min("id").alias("node"), *[F.first(c).alias(c) for c in ("size", "sketch", "keys")]))
+    kept = cut_lineage(sketches.select("id", "size", F.when(F.col("size") > 0, F.col("set_hash")).alias("set_hash")))
+    drop_stage(sketches)
     members = cut_lineage(shared_keys(nodes.select(F.col("node").alias("id"), F.explode("keys").alias("key"))))
     # Only texts that share a block are compared, so only those are kept at hand.
     needed = cut_lineage(texts.join(members.select("id").distinct(), "id", "left_semi"))
@@ -141,7 +145,6 @@ def similar_groups(docs: DataFrame, percent: int = 80, words: int = 5, id_col: s
     drop_stage(members, needed)
     placed = nodes.join(components, nodes["node"] == components["id"], "left").select(
         "set_hash", F.coalesce("component", "node").alias("component"))
-    kept = sketches.select("id", "size", F.when(F.col("size") > 0, F.col("set_hash")).alias("set_hash"))
     return kept.join(placed, "set_hash", "left").select("id", "size", F.coalesce("component", "id").alias("component"))
 
 
