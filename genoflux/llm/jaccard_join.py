@@ -9,7 +9,8 @@ Sizes fall into bands, each with its own number of blocks; a text near the upper
 is sketched for the next band too, as its partners may lie there.
 
 Groups of copies are never expanded into pairs. Texts with equal sets are one node. Nodes that
-share a block compare one more sketch, of one length for all, by the same bound. Each is first
+share a block compare one more sketch, of one length for all, by the same bound, and pairs that
+pass it a wider one that grows with the set, so few texts travel in vain. Each is first
 verified with the closest other one, and the links found are joined to components. Then only
 close nodes in different components are verified, so no link between components is missed.
 """
@@ -30,6 +31,7 @@ from genoflux.session import cut_lineage, drop_stage
 
 BLOCK_BITS = 64
 SKETCH_BITS = 1024  # of the sketch compared between texts that share a block
+WIDE_BITS = 4  # per shingle, of the sketch compared before texts are fetched
 
 
 def shingle_sets(column: pa.Array, words: int) -> list[np.ndarray]:
@@ -77,6 +79,17 @@ def parity_sketch(shingles: np.ndarray, bits: int) -> np.ndarray:
     return np.packbits(flips.astype(np.uint8)).view(np.uint64)
 
 
+def wide_sketch(shingles: np.ndarray) -> bytes:
+    """A parity sketch whose length, a power of two, grows with the set."""
+    return parity_sketch(mix64(shingles), 1 << max(6, math.ceil(math.log2(WIDE_BITS * max(1, len(shingles)))))).tobytes()
+
+
+def wide_bits_apart(a: bytes, b: bytes) -> int:
+    """In how many bits two wide sketches differ; the longer one is folded to the shorter one's length."""
+    x, y = sorted((np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)), key=len)
+    return int(np.bitwise_count(x ^ np.bitwise_xor.reduce(y.reshape(-1, len(x)), axis=0)).sum())
+
+
 def block_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
     """One key per block of each of the set's parity sketches; equal keys mean equal blocks."""
     keys = []
@@ -87,7 +100,7 @@ def block_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
 
 
 def sketch_texts(docs: DataFrame, percent: int, words: int) -> DataFrame:
-    """(id, size, set_hash, sketch, keys) of each text of ``docs`` (id, text)."""
+    """(id, size, set_hash, sketch, wide, keys) of each text of ``docs`` (id, text)."""
     def work(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         sets = shingle_sets(batch.column("text"), words)
         keys = [block_keys(s, percent) for s in sets]
@@ -98,10 +111,25 @@ def sketch_texts(docs: DataFrame, percent: int, words: int) -> DataFrame:
             batch.column("id"), pa.array([len(s) for s in sets], pa.int64()),
             pa.array([b"%016x%016x" % pair for pair in sums], pa.binary()),
             pa.ListArray.from_arrays(np.arange(len(sets) + 1, dtype=np.int32) * (SKETCH_BITS // 64), as_signed(sketches)),
+            pa.array([wide_sketch(s) for s in sets], pa.binary()),
             pa.ListArray.from_arrays(np.cumsum([0, *map(len, keys)]).astype(np.int32), as_signed(np.concatenate([*keys, np.zeros(0, np.uint64)])))],
-            ["id", "size", "set_hash", "sketch", "keys"])
+            ["id", "size", "set_hash", "sketch", "wide", "keys"])
 
-    return map_slices(docs, work, "id long, size long, set_hash binary, sketch array<long>, keys array<long>")
+    return map_slices(docs, work, "id long, size long, set_hash binary, sketch array<long>, wide binary, keys array<long>")
+
+
+def possible_links(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) whose wide sketches (``nodes``: node, size, wide) allow a link."""
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes = batch.column("size_a").to_numpy() + batch.column("size_b").to_numpy()
+            apart = [wide_bits_apart(a, b) for a, b in zip(batch.column("wide_a").to_pylist(), batch.column("wide_b").to_pylist())]
+            yield batch.select(["a", "b"]).filter(pa.array(np.array(apart, np.int64) <= sizes * (100 - percent) // (100 + percent)))
+
+    both = pairs
+    for end in "ab":
+        both = both.join(nodes.select(F.col("node").alias(end), F.col("size").alias(f"size_{end}"), F.col("wide").alias(f"wide_{end}")), end)
+    return both.select("a", "b", "size_a", "size_b", "wide_a", "wide_b").mapInArrow(work, "a long, b long")
 
 
 def verified_links(pairs: DataFrame, texts: DataFrame, percent: int, words: int) -> DataFrame:
@@ -129,20 +157,22 @@ def similar_groups(docs: DataFrame, percent: int = 80, words: int = 5, id_col: s
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     sketches = cut_lineage(sketch_texts(texts, percent, words))
     # Equal sets have equal sketches and keys; the smallest id stands for them.
-    nodes = cut_lineage(sketches.where("size > 0").groupBy("set_hash").agg(
-        F.min("id").alias("node"), *[F.first(c).alias(c) for c in ("size", "sketch", "keys")]))
+    keyed = cut_lineage(sketches.where("size > 0").groupBy("set_hash").agg(
+        F.min("id").alias("node"), *[F.first(c).alias(c) for c in ("size", "sketch", "wide", "keys")]))
     kept = cut_lineage(sketches.select("id", "size", F.when(F.col("size") > 0, F.col("set_hash")).alias("set_hash")))
     drop_stage(sketches)
-    members = cut_lineage(shared_keys(nodes.select(F.col("node").alias("id"), F.explode("keys").alias("key"))))
-    # Only texts that share a block are compared, so only those are kept at hand.
-    needed = cut_lineage(texts.join(members.select("id").distinct(), "id", "left_semi"))
+    members = cut_lineage(shared_keys(keyed.select(F.col("node").alias("id"), F.explode("keys").alias("key"))))
+    nodes = cut_lineage(keyed.drop("keys"))
+    drop_stage(keyed)
 
     def allowed(size_a: np.ndarray, size_b: np.ndarray) -> np.ndarray:
         return (size_a + size_b) * (100 - percent) // (100 + percent)
 
-    components = linked_components(members, nodes.select(F.col("node").alias("id"), "size", "sketch"), allowed,
-                                   lambda pairs: verified_links(pairs, needed, percent, words))
-    drop_stage(members, needed)
+    def verify(pairs: DataFrame) -> DataFrame:
+        return verified_links(cut_lineage(possible_links(pairs, nodes, percent)), texts, percent, words)
+
+    components = linked_components(members, nodes.select(F.col("node").alias("id"), "size", "sketch"), allowed, verify)
+    drop_stage(members)
     placed = nodes.join(components, nodes["node"] == components["id"], "left").select(
         "set_hash", F.coalesce("component", "node").alias("component"))
     return kept.join(placed, "set_hash", "left").select("id", "size", F.coalesce("component", "id").alias("component"))
