@@ -31,6 +31,7 @@ from genoflux.session import cut_lineage, drop_stage
 
 BLOCK_BITS = 64
 SKETCH_BITS = 1024  # of the sketch compared between texts that share a block
+SET_BYTES = 2_000_000  # of texts turned into sets at a time
 WIDE_BITS = 4  # per shingle, of the sketch compared before texts are fetched
 
 
@@ -115,7 +116,7 @@ def sketch_texts(docs: DataFrame, percent: int, words: int) -> DataFrame:
             pa.ListArray.from_arrays(np.cumsum([0, *map(len, keys)]).astype(np.int32), as_signed(np.concatenate([*keys, np.zeros(0, np.uint64)])))],
             ["id", "size", "set_hash", "sketch", "wide", "keys"])
 
-    return map_slices(docs, work, "id long, size long, set_hash binary, sketch array<long>, wide binary, keys array<long>")
+    return map_slices(docs, work, "id long, size long, set_hash binary, sketch array<long>, wide binary, keys array<long>", slice_bytes=SET_BYTES)
 
 
 def possible_links(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
@@ -143,7 +144,7 @@ def verified_links(pairs: DataFrame, texts: DataFrame, percent: int, words: int)
 
     both = (pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
             .join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b"))
-    return map_slices(both, work, "a long, b long", text_col="text_a")
+    return map_slices(both, work, "a long, b long", text_col="text_a", slice_bytes=SET_BYTES)
 
 
 def similar_groups(docs: DataFrame, percent: int = 80, words: int = 5, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
