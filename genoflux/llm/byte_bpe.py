@@ -34,6 +34,8 @@ from genoflux.llm.text_arrays import binary_array, map_slices, ragged_take, text
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 CHUNK_CHARS = 1 << 16
 OVERLAP_CHARS = 1 << 10
+# Of texts encoded, or ids decoded, at a time: encoding and decoding share an executor's memory.
+CODED_BYTES = 1_000_000
 
 
 def default_ranks_path() -> str:
@@ -72,7 +74,7 @@ def _encode_in_place(df: DataFrame, ranks: bytes, text_col: str) -> DataFrame:
         ids, offsets = encoders[0](*text_bytes(batch.column(text_col)))
         yield _append(batch, "token_ids", ids.view(np.uint8), offsets * 4)
 
-    return map_slices(df, work, _with_column(df, "token_ids"), text_col)
+    return map_slices(df, work, _with_column(df, "token_ids"), text_col, CODED_BYTES)
 
 
 def encode_texts(docs: DataFrame, ranks: bytes, text_col: str = "text", chunk_chars: int = CHUNK_CHARS,
@@ -146,7 +148,7 @@ def decode_ids(df: DataFrame, ranks: bytes, ids_col: str = "token_ids") -> DataF
         ends = np.concatenate(([0], np.cumsum(lengths)))
         yield _append(batch, "decoded", ragged_take(pool, bounds[ids], lengths), ends[offsets // 4])
 
-    return map_slices(df, work, _with_column(df, "decoded"), ids_col)
+    return map_slices(df, work, _with_column(df, "decoded"), ids_col, CODED_BYTES)
 
 
 def encoded_documents(spark: SparkSession, data_dir: str, ranks_path: str | None = None) -> DataFrame:
