@@ -220,7 +220,8 @@ def repeated_spans(texts: DataFrame, length: int = LENGTH, anchor_bytes: int = A
                          .where("copy or mixed").select("id", "first", "last", "copy", F.when(~F.col("copy"), F.col("anchor_hash")).alias("anchor_hash")))
     whole = shared.where("copy").select("id", F.col("first").alias("start"), (F.col("last") + length).cast("int").alias("end"))
     single = shared.where("not copy")
-    crowded = F.broadcast(single.groupBy("anchor_hash").count().where(F.col("count") > HELD_CONTEXTS).select("anchor_hash"))
+    # Stored, so its size is known and Spark sends it to all tasks only where it is small.
+    crowded = cut_lineage(single.groupBy("anchor_hash").count().where(F.col("count") > HELD_CONTEXTS).select("anchor_hash"))
 
     def with_bytes(contexts: DataFrame) -> DataFrame:
         edges = contexts.groupBy("id").agg(F.collect_list(F.struct("first", "last", "anchor_hash")).alias("edges"))
