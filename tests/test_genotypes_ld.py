@@ -88,3 +88,12 @@ def test_ld_panel_matrices(cohort):
     assert np.isnan(r[3]).all()  # the monomorphic variant has no defined correlation
     _, r01 = pairwise_r(cohort["alt"]["chr1_100_A_G"], cohort["alt"]["chr1_200_C_T"])
     assert r[0, 1] == pytest.approx(r01, abs=1e-12)
+
+
+def test_a_byte_is_read_before_its_samples_become_rows(spark):
+    variants = spark.createDataFrame([("chr1_100_A_G", "G", "A")], "variant_id string, a1 string, a2 string")
+    found = decode_genotypes(genotype_frame(spark, {"chr1_100_A_G": np.array([0, 1, 2, -1, 2])}), variants, samples_frame(spark, 5))
+    assert [r.dosage for r in found.orderBy("sample_id").collect()] == [0.0, 1.0, 2.0, None, 2.0]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    steps = ["rows" if "Generate explode" in line else "byte" for line in plan.splitlines() if "Generate explode" in line or "conv(" in line]
+    assert steps == ["rows", "byte", "rows"]  # the last step comes first
