@@ -31,7 +31,7 @@ from genoflux.session import cut_lineage, drop_stage
 
 BLOCK_BITS = 64
 SKETCH_BITS = 1024  # of the sketch compared between texts that share a block
-SET_BYTES = 2_000_000  # of texts turned into sets at a time
+SET_BYTES = 1_000_000  # of texts turned into sets at a time
 WIDE_BITS = 4  # per shingle, of the sketch compared before texts are fetched
 
 
