@@ -46,7 +46,7 @@ def shingle_sets(column: pa.Array, words: int) -> list[np.ndarray]:
     hashes = span_hashes(data, starts, ends, byte_codes(fold_case=True))
     bounds = np.searchsorted(rows, np.arange(len(column) + 1))
     rolled = np.zeros(len(hashes), np.uint64)
-    for k in range(words):
+    for k in range(min(words, len(hashes))):
         rolled[:len(hashes) - k] = mix64(rolled[:len(hashes) - k] * np.uint64(3) + hashes[k:])
     sets = []
     for first, last in zip(bounds[:-1], bounds[1:]):

@@ -32,3 +32,12 @@ def test_close_pairs_of_small_and_large_keys(spark):
     assert {(r.a, r.b) for r in components.close_pairs(members, close, nearest=False).collect()} == expected
     found = {(r.a, r.b) for r in components.close_pairs(members, close, nearest=True).collect()}
     assert found <= expected and {b for _, b in found} == {b for _, b in expected}
+
+
+def test_rows_of_shared_keys_are_shuffled_once(spark, capsys):
+    keys = spark.createDataFrame([(1, 7), (2, 7), (3, 8), (4, 9), (5, 9), (6, 9)], "id long, key long")
+    shared = components.shared_keys(keys)
+    assert sorted(map(tuple, shared.collect())) == [(7, 1, 2), (7, 2, 2), (9, 4, 3), (9, 5, 3), (9, 6, 3)]
+    capsys.readouterr()
+    shared.explain()
+    assert capsys.readouterr().out.count("Exchange") == 1

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 
+import pyarrow as pa
 import pytest
 
 from genoflux.llm import jaccard_join
@@ -56,3 +57,11 @@ def test_components_of_chains_stars_and_loops(spark):
     edges = [(i, i + 1) for i in range(100, 160)] + [(7, i) for i in range(1, 30)] + [(50, 50), (None, 3), (200, 199), (199, 200)]
     found = dict(map(tuple, connected_components(spark.createDataFrame(edges, "a long, b long")).collect()))
     assert found == {**{i: 100 for i in range(100, 161)}, **{i: 1 for i in range(1, 30)}, 200: 199, 199: 199}
+
+
+def test_few_words_in_all_texts_together():
+    for texts in ([""], ["one"], ["one two", None], ["one two", "Three"], ["one two three four"]):
+        for words in (1, 3, 5):
+            alone = [jaccard_join.shingle_sets(pa.array([t, "far more words than a shingle has"], pa.string()), words)[0] for t in texts]
+            found = jaccard_join.shingle_sets(pa.array(texts, pa.string()), words)
+            assert [s.tolist() for s in found] == [s.tolist() for s in alone], (texts, words)
