@@ -8,8 +8,12 @@ has an equal block in every text it links with, and an equi-join on blocks misse
 Sizes fall into bands, each with its own number of blocks; a text near the upper end of a band
 is sketched for the next band too, as its partners may lie there.
 
+A sketch of fixed length tells large sets apart no better than chance. Their shingles are therefore
+dealt to regions by hash. Two sets that link differ in some region by no more than its even share
+of all differences, so each region has its own blocks and its own sketch, and no link is missed.
+
 Groups of copies are never expanded into pairs. Texts with equal sets are one node. Nodes that
-share a block compare one more sketch, of one length for all, by the same bound, and pairs that
+share a block compare one more sketch of that region, of one length for all, by the same bound, and pairs that
 pass it a wider one that grows with the set, so few texts travel in vain. Each is first
 verified with the closest other one, and the links found are joined to components. Then only
 close nodes in different components are verified, so no link between components is missed.
@@ -31,6 +35,7 @@ from genoflux.session import cut_lineage, drop_stage
 
 BLOCK_BITS = 64
 SKETCH_BITS = 1024  # of the sketch compared between texts that share a block
+REGION_BITS = SKETCH_BITS // 4  # in which linked texts may differ; unrelated ones differ in about half
 SET_BYTES = 1_000_000  # of texts turned into sets at a time
 WIDE_BITS = 4  # per shingle, of the sketch compared before texts are fetched
 
@@ -62,21 +67,25 @@ def shingle_sets(column: pa.Array, words: int) -> list[np.ndarray]:
     return sets
 
 
-def size_bands(size: int, percent: int) -> list[tuple[int, int]]:
-    """The bands in which a set of this size looks for partners, each with its number of blocks.
+def size_bands(size: int, percent: int) -> list[tuple[int, int, int]]:
+    """The bands in which a set of this size looks for partners: number, regions, blocks of a region.
 
     A partner may be larger by the factor 100 / percent. Bands are as wide, so that a set and all
-    its partners lie in two bands at most.
+    its partners lie in two bands at most. The number of regions is a power of two.
     """
     growth = 100 / min(percent, 99)
     band, last = int(math.log(size, growth)), int(math.log(max(size, size * 100 // percent), growth))
-    largest = [math.ceil(growth ** (b + 1)) for b in range(band, last + 1)]
-    return [(band + i, 2 * top * (100 - percent) // (100 + percent) + 1) for i, top in enumerate(largest)]
+    found = []
+    for b in range(band, last + 1):
+        differing = 2 * math.ceil(growth ** (b + 1)) * (100 - percent) // (100 + percent)
+        regions = 1 << max(0, math.ceil(math.log2(max(1, differing) / REGION_BITS)))
+        found.append((b, regions, differing // regions + 1))
+    return found
 
 
-def parity_sketch(shingles: np.ndarray, bits: int) -> np.ndarray:
-    """The sketch in 64-bit words; each shingle flips one bit."""
-    flips = np.bincount((shingles % np.uint64(bits)).astype(np.int64), minlength=bits) & 1
+def parity_sketch(shingles: np.ndarray, bits: int, region: np.ndarray | int = 0, regions: int = 1) -> np.ndarray:
+    """The sketch of each region, one after the other, in 64-bit words; each shingle flips one bit."""
+    flips = np.bincount((shingles % np.uint64(bits)).astype(np.int64) + region * bits, minlength=regions * bits) & 1
     return np.packbits(flips.astype(np.uint8)).view(np.uint64)
 
 
@@ -91,32 +100,47 @@ def wide_bits_apart(a: bytes, b: bytes) -> int:
     return int(np.bitwise_count(x ^ np.bitwise_xor.reduce(y.reshape(-1, len(x)), axis=0)).sum())
 
 
-def block_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
-    """One key per block of each of the set's parity sketches; equal keys mean equal blocks."""
-    keys = []
-    for band, blocks in size_bands(len(shingles), percent) if len(shingles) else []:
-        values = parity_sketch(shingles, blocks * BLOCK_BITS)
-        keys.append(mix64(mix64(values) + np.arange(blocks, dtype=np.uint64) * np.uint64(1 << 20) + np.uint64(band)))
-    return np.concatenate(keys) if keys else np.zeros(0, np.uint64)
+def region_keys(shingles: np.ndarray, percent: int) -> list[tuple[int, float, np.ndarray, np.ndarray]]:
+    """(cell, size, sketch, keys) of each region of a set; equal keys mean equal blocks.
+
+    ``cell`` is the number of regions plus the region's own, from 0, and ``size`` its even share of the set.
+    """
+    mixed, keys = mix64(shingles), {}
+    for band, regions, blocks in size_bands(len(shingles), percent) if len(shingles) else []:
+        region = (mixed >> np.uint64(32)).astype(np.int64) % regions
+        values = parity_sketch(shingles, blocks * BLOCK_BITS, region, regions)
+        of_band = mix64(mix64(values) + np.arange(len(values), dtype=np.uint64) * np.uint64(1 << 20) + np.uint64(band))
+        keys.setdefault(regions, (region, []))[1].append(of_band.reshape(regions, blocks))
+    found = []
+    for regions, (region, of_bands) in keys.items():
+        sketches = parity_sketch(mixed, SKETCH_BITS, region, regions).reshape(regions, -1)
+        found += [(regions + i, len(shingles) / regions, *pair) for i, pair in enumerate(zip(sketches, np.hstack(of_bands)))]
+    return found
+
+
+def _lists(arrays: list[np.ndarray]) -> pa.ListArray:
+    return pa.ListArray.from_arrays(np.cumsum([0, *map(len, arrays)]).astype(np.int32), as_signed(np.concatenate([*arrays, np.zeros(0, np.uint64)])))
 
 
 def sketch_texts(docs: DataFrame, percent: int, words: int) -> DataFrame:
-    """(id, size, set_hash, sketch, wide, keys) of each text of ``docs`` (id, text)."""
+    """(id, size, set_hash, wide, regions) of each text of ``docs`` (id, text); see ``region_keys``."""
     def work(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         sets = shingle_sets(batch.column("text"), words)
-        keys = [block_keys(s, percent) for s in sets]
+        regions = [region_keys(s, percent) for s in sets]
+        cells, sizes, sketches, keys = ([r[i] for found in regions for r in found] for i in range(4))
         # Two independent sums identify a set: together they have 128 bits.
         sums = [(int(s.sum(dtype=np.uint64)), int(mix64(s).sum(dtype=np.uint64))) for s in sets]
-        sketches = np.concatenate([parity_sketch(mix64(s), SKETCH_BITS) for s in sets])
+        parts = pa.StructArray.from_arrays([pa.array(cells, pa.int32()), pa.array(sizes, pa.float64()), _lists(sketches), _lists(keys)],
+                                           ["cell", "size", "sketch", "keys"])
         yield pa.RecordBatch.from_arrays([
             batch.column("id"), pa.array([len(s) for s in sets], pa.int64()),
             pa.array([b"%016x%016x" % pair for pair in sums], pa.binary()),
-            pa.ListArray.from_arrays(np.arange(len(sets) + 1, dtype=np.int32) * (SKETCH_BITS // 64), as_signed(sketches)),
             pa.array([wide_sketch(s) for s in sets], pa.binary()),
-            pa.ListArray.from_arrays(np.cumsum([0, *map(len, keys)]).astype(np.int32), as_signed(np.concatenate([*keys, np.zeros(0, np.uint64)])))],
-            ["id", "size", "set_hash", "sketch", "wide", "keys"])
+            pa.ListArray.from_arrays(np.cumsum([0, *map(len, regions)]).astype(np.int32), parts)],
+            ["id", "size", "set_hash", "wide", "regions"])
 
-    return map_slices(docs, work, "id long, size long, set_hash binary, sketch array<long>, wide binary, keys array<long>", slice_bytes=SET_BYTES)
+    return map_slices(docs, work, "id long, size long, set_hash binary, wide binary, "
+                      "regions array<struct<cell: int, size: double, sketch: array<long>, keys: array<long>>>", slice_bytes=SET_BYTES)
 
 
 def possible_links(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
@@ -159,21 +183,24 @@ def similar_groups(docs: DataFrame, percent: int = 80, words: int = 5, id_col: s
     sketches = cut_lineage(sketch_texts(texts, percent, words))
     # Equal sets have equal sketches and keys; the smallest id stands for them.
     keyed = cut_lineage(sketches.where("size > 0").groupBy("set_hash").agg(
-        F.min("id").alias("node"), *[F.first(c).alias(c) for c in ("size", "sketch", "wide", "keys")]))
+        F.min("id").alias("node"), *[F.first(c).alias(c) for c in ("size", "wide", "regions")]))
     kept = cut_lineage(sketches.select("id", "size", F.when(F.col("size") > 0, F.col("set_hash")).alias("set_hash")))
     drop_stage(sketches)
-    members = cut_lineage(shared_keys(keyed.select(F.col("node").alias("id"), F.explode("keys").alias("key"))))
-    nodes = cut_lineage(keyed.drop("keys"))
+    regions = keyed.select(F.col("node").alias("id"), F.inline("regions"))
+    members = cut_lineage(shared_keys(regions.select("id", "cell", F.explode("keys").alias("key"))))
+    region_sketches = cut_lineage(regions.drop("keys"))
+    nodes = cut_lineage(keyed.drop("regions"))
     drop_stage(keyed)
 
     def allowed(size_a: np.ndarray, size_b: np.ndarray) -> np.ndarray:
-        return (size_a + size_b) * (100 - percent) // (100 + percent)
+        fit = 100 * np.minimum(size_a, size_b) >= percent * np.maximum(size_a, size_b)
+        return np.where(fit, (size_a + size_b) * (100 - percent) // (100 + percent), -1)
 
     def verify(pairs: DataFrame) -> DataFrame:
         return verified_links(cut_lineage(possible_links(pairs, nodes, percent)), texts, percent, words)
 
-    components = linked_components(members, nodes.select(F.col("node").alias("id"), "size", "sketch"), allowed, verify)
-    drop_stage(members)
+    components = linked_components(members, region_sketches, allowed, verify)
+    drop_stage(members, region_sketches)
     placed = nodes.join(components, nodes["node"] == components["id"], "left").select(
         "set_hash", F.coalesce("component", "node").alias("component"))
     return kept.join(placed, "set_hash", "left").select("id", "size", F.coalesce("component", "id").alias("component"))

@@ -65,3 +65,21 @@ def test_few_words_in_all_texts_together():
             alone = [jaccard_join.shingle_sets(pa.array([t, "far more words than a shingle has"], pa.string()), words)[0] for t in texts]
             found = jaccard_join.shingle_sets(pa.array(texts, pa.string()), words)
             assert [s.tolist() for s in found] == [s.tolist() for s in alone], (texts, words)
+
+
+def test_long_unrelated_texts_are_not_compared(spark, monkeypatch):
+    # Made up for the test: long texts of random words, one of them with a near copy.
+    draw = random.Random(3)
+    words = [[str(draw.randrange(10 ** 9)) for _ in range(6000)] for _ in range(12)]
+    words.append([w if i % 60 else "new" for i, w in enumerate(words[4])])
+    compared = []
+
+    def possible_links(pairs, nodes, percent):
+        compared.extend(map(tuple, pairs.collect()))
+        return pairs
+
+    monkeypatch.setattr(jaccard_join, "possible_links", possible_links)
+    docs = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(words)], "doc_id long, text string")
+    found = {r.id: r.component for r in jaccard_join.similar_groups(docs, 80, 5).collect()}
+    assert found == {**{i: i for i in range(12)}, 12: 4}
+    assert set(compared) == {(4, 12)}
