@@ -34,7 +34,7 @@ from genoflux.llm.text_arrays import as_signed, byte_codes, map_slices, mix64, s
 from genoflux.session import cut_lineage, drop_stage
 
 BLOCK_BITS = 64
-SKETCH_BITS = 1024  # of the sketch compared between texts that share a block
+SKETCH_BITS = 512  # of the sketch compared between texts that share a block
 REGION_BITS = SKETCH_BITS // 4  # in which linked texts may differ; unrelated ones differ in about half
 SET_BYTES = 1_000_000  # of texts turned into sets at a time
 WIDE_BITS = 4  # per shingle, of the sketch compared before texts are fetched
